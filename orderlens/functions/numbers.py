@@ -44,7 +44,7 @@ def parse_number(text: Column) -> Column:
 
     ``'4.0'`` and ``' 4 '`` give 4.0; ``'x'``, ``''`` and ``'NaN'`` give NULL.
     """
-    value = F.try_cast(F.trim(text), "double")
+    value = F.trim(text).try_cast("double")
     return F.when(~F.isnan(value), value)
 
 
