@@ -19,11 +19,11 @@ ENRICHED_COLUMNS = [
 ]
 
 
-def order_totals(items: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Per order: distinct payment total, mean 1-5 review score and items-plus-freight total.
+def order_totals(lines: DataFrame, payments: DataFrame, reviews: DataFrame) -> list[DataFrame]:
+    """Per-order distinct payment total, mean 1-5 review score and items-plus-freight total.
 
-    Each child is aggregated to one row per order before any join, so the
-    enriched rows stay one per item line.
+    Each is a separate aggregate keyed by ``order_id``; left-joining them to
+    orders that are already partitioned by ``order_id`` adds no shuffle.
     """
     pay = distinct_rows(payments).groupBy("order_id").agg(F.sum("payment_value").alias("order_payment_total"))
     rev = (
@@ -32,32 +32,35 @@ def order_totals(items: DataFrame, payments: DataFrame, reviews: DataFrame) -> D
         .groupBy("order_id")
         .agg(F.avg("review_score").alias("order_review_avg"))
     )
-    itm = distinct_rows(items).groupBy("order_id").agg(
-        F.sum(F.col("price") + F.col("freight_value")).alias("order_total_value")
-    )
-    return pay.join(rev, "order_id", "full").join(itm, "order_id", "full")
+    itm = lines.groupBy("order_id").agg(F.sum(F.col("price") + F.col("freight_value")).alias("order_total_value"))
+    return [pay, rev, itm]
 
 
 def enriched_orders(t: RawTables) -> DataFrame:
-    """One row per current order × distinct item line (or one row when it has none)."""
-    cur = current_orders(t.shop_orders).select(
+    """One row per current order × distinct item line (or one row when it has none).
+
+    Dimensions join where rows are fewest: customers at order level,
+    products (with their English names) and sellers at line level, before
+    orders and lines meet on ``order_id``.
+    """
+    cust = distinct_rows(t.customers.select("customer_id", "customer_unique_id", "customer_state"))
+    orders = current_orders(t.shop_orders).select(
         "order_id", "customer_id", clean_label("order_status").alias("order_status"), "order_purchase_timestamp",
         "order_delivered_customer_date", "order_estimated_delivery_date",
-    )
+    ).join(cust, "customer_id", "left")
     lines = distinct_rows(t.order_items).select(
         "order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value"
     )
-    cust = distinct_rows(t.customers.select("customer_id", "customer_unique_id", "customer_state"))
-    prod = t.products.select("product_id", "product_category_name")
-    sell = t.sellers.select("seller_id", "seller_state")
-    joined = (
-        cur.join(lines, "order_id", "left")
-        .join(order_totals(t.order_items, t.order_payments, t.order_reviews), "order_id", "left")
-        .join(cust, "customer_id", "left")
-        .join(prod, "product_id", "left")
-        .join(t.category_names, "product_category_name", "left")
-        .join(sell, "seller_id", "left")
+    named = t.products.select("product_id", "product_category_name").join(
+        t.category_names, "product_category_name", "left"
+    )
+    detailed = (
+        lines.join(named, "product_id", "left")
+        .join(t.sellers.select("seller_id", "seller_state"), "seller_id", "left")
     )
+    joined = orders.join(detailed, "order_id", "left")
+    for total in order_totals(lines, t.order_payments, t.order_reviews):
+        joined = joined.join(total, "order_id", "left")
     return joined.select(
         *[F.col(c) for c in ENRICHED_COLUMNS[:-3]],
         F.col("order_payment_total").cast(schemas.TOTAL),
