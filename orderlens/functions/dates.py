@@ -44,3 +44,17 @@ def month_index_of_period(label: str | Column) -> Column:
 def late_by_day(delivered: str | Column, estimated: str | Column) -> Column:
     """True when delivery falls on a later calendar day than the estimate; NULL-safe false."""
     return F.coalesce(calendar_days(delivered, estimated) > 0, F.lit(False))
+
+
+def standardize_dates(df, cols: list[str], formats: list[str]):
+    """Parses each text column in ``cols`` with the first of ``formats`` that matches; NULL if none.
+
+    Parsing happens in the session time zone and the result is turned back
+    into wall-clock ``timestamp_ntz``; a wall-clock time that does not exist
+    in that zone (a daylight-saving gap) shifts, so a UTC session is best.
+    """
+    def parse(c: str) -> Column:
+        tries = [F.try_to_timestamp(F.trim(F.col(c)), F.lit(f)) for f in formats]
+        return F.coalesce(*tries).cast("timestamp_ntz")
+
+    return df.withColumns({c: parse(c) for c in cols})

@@ -38,3 +38,19 @@ def current_orders(shop_orders: DataFrame) -> DataFrame:
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Exact copies collapsed (partial aggregation before the shuffle)."""
     return df.distinct()
+
+
+def dedupe_records(df: DataFrame, keys: Sequence[str] | None = None,
+                   order_by: Sequence[str] | None = None) -> DataFrame:
+    """Distinct rows, or one row per ``keys`` — the greatest by ``order_by`` (all columns by default).
+
+    Opt-in only: two identical item rows can be two real units.  The
+    per-key pick is a partial aggregate of ``max(struct(order_by…, rest…))``,
+    so it stays deterministic and never sorts a whole group.
+    """
+    if not keys:
+        return df.distinct()
+    rank_cols = list(order_by or [c for c in df.columns if c not in keys])
+    rest = [c for c in df.columns if c not in keys and c not in rank_cols]
+    picked = df.groupBy(*keys).agg(F.max(F.struct(*rank_cols, *rest)).alias("_v"))
+    return picked.select(*[F.col(c) if c in keys else F.col(f"_v.{c}").alias(c) for c in df.columns])

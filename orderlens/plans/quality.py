@@ -137,6 +137,11 @@ def status_anomalies(orders: DataFrame, z: float = 3.0) -> DataFrame:
     )
 
 
+def project_columns(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Keeps the named columns in the given order; duplicate rows stay."""
+    return df.select(*cols)
+
+
 def preview_rows(df: DataFrame, n: int = 5, order_by: list[str] | None = None) -> DataFrame:
     """First n rows in a stated order (a top-n, not a full sort)."""
     return df.orderBy(*(order_by or df.columns)).limit(n)

@@ -117,6 +117,26 @@ def enforce_gate(verdict: DataFrame) -> list:
     return rows
 
 
+def with_period(df: DataFrame) -> DataFrame:
+    """Adds ``period`` (``YYYY-MM``) from ``order_year`` and ``order_month``."""
+    return df.withColumn("period", period_of("order_year", "order_month"))
+
+
+def with_late_rate(df: DataFrame) -> DataFrame:
+    """Adds ``late_rate``: late_shipments / total_orders × 100, one decimal, ties to even; NULL for 0."""
+    return df.withColumn("late_rate", ratio_percent_half_even(F.col("late_shipments"), F.col("total_orders"), 1))
+
+
+def filter_month(df: DataFrame, year: int, month: int) -> DataFrame:
+    """Keeps one purchase month (a partition filter on stored facts)."""
+    return df.where((F.col("order_year") == year) & (F.col("order_month") == month))
+
+
+def filter_late_delivery(df: DataFrame) -> DataFrame:
+    """Rows delivered after the estimated moment (full timestamps, not calendar days)."""
+    return df.where(F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date"))
+
+
 def monthly_report(monthly: DataFrame) -> DataFrame:
     """Dashboard rows: ``period``, totals, revenue as double and a one-decimal late percentage."""
     return monthly.select(
