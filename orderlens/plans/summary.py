@@ -307,9 +307,12 @@ def run_month_late_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return month_late_rate(RawTables.load(spark, data_dir))
 
 
-def run_late_rate_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict row for the default month (the alert is raised by the refresh job)."""
-    return late_rate_gate(RawTables.load(spark, data_dir))
+def run_late_rate_gate(spark: SparkSession, data_dir: str, year: int = 2018, month: int = 8,
+                       threshold: float = 10) -> DataFrame:
+    """The gate's verdict row; raises ``LateRateAlert`` stating the rate when the month fails."""
+    verdict = late_rate_gate(RawTables.load(spark, data_dir), year, month, threshold)
+    rows = enforce_gate(verdict)
+    return spark.createDataFrame(rows, verdict.schema)
 
 
 def run_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:

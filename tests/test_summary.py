@@ -38,3 +38,10 @@ def test_summary_from_stored_facts_equals_counted(spark):
     counted = summary.monthly_summary(t)
     grouped = summary.monthly_summary_from_facts(facts.order_facts(t))
     assert sorted(counted.collect()) == sorted(grouped.select(*counted.columns).collect())
+
+
+def test_late_rate_gate_raises_stating_the_rate(spark):
+    with pytest.raises(summary.LateRateAlert, match=r"late rate 5\.83%"):
+        summary.run_late_rate_gate(spark, sf_dir("odd"), threshold=5)
+    ok = summary.run_late_rate_gate(spark, sf_dir("odd"), threshold=5.83).collect()[0]
+    assert ok["passed"] is True and ok["late_rate"] == 5.83
