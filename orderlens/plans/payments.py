@@ -76,6 +76,38 @@ def freight_ratio_by_state(orders: DataFrame, items: DataFrame, customers: DataF
     )
 
 
+def lane_freight_per_kg(orders: DataFrame, items: DataFrame, products: DataFrame, sellers: DataFrame,
+                        customers: DataFrame) -> DataFrame:
+    """Freight per kilogram by seller state → customer state lane and category.
+
+    Distinct item lines of current orders with a known seller, customer and
+    product weight; ``freight_per_kg`` = summed freight / summed weight in kg,
+    NULL when the weight sums to 0.  High values flag lanes where shipping is
+    priced well above the network's norm.
+    """
+    cur = current_orders(orders).select("order_id", "customer_id")
+    cust = distinct_rows(customers.select("customer_id", "customer_state"))
+    prods = products.select(
+        "product_id", F.coalesce("product_category_name", F.lit("unknown")).alias("category"), "product_weight_g"
+    )
+    lines = (
+        distinct_rows(items)
+        .join(prods.where(F.col("product_weight_g").isNotNull()), "product_id", "inner")
+        .join(sellers.select("seller_id", "seller_state"), "seller_id", "inner")
+        .join(cur, "order_id", "inner")
+        .join(cust, "customer_id", "inner")
+    )
+    agg = lines.groupBy("seller_state", "customer_state", "category").agg(
+        F.count(F.lit(1)).alias("n_items"),
+        F.sum("freight_value").cast(schemas.TOTAL).alias("total_freight"),
+        (F.sum("product_weight_g") / 1000.0).alias("total_weight_kg"),
+    )
+    return agg.withColumn(
+        "freight_per_kg",
+        F.when(F.col("total_weight_kg") > 0, F.col("total_freight").cast("double") / F.col("total_weight_kg")),
+    )
+
+
 def payment_reconciliation(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
     """Current orders whose paid total differs from items plus freight, or with NULL payments."""
     it = distinct_rows(items).groupBy("order_id").agg(
@@ -119,6 +151,11 @@ def run_freight_ratio_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return freight_ratio_by_state(t.shop_orders, t.order_items, t.customers)
 
 
+def run_lane_freight_per_kg(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables.load(spark, data_dir)
+    return lane_freight_per_kg(t.shop_orders, t.order_items, t.products, t.sellers, t.customers)
+
+
 def run_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RawTables.load(spark, data_dir)
     return payment_reconciliation(t.shop_orders, t.order_items, t.order_payments)
@@ -176,3 +213,20 @@ SELECT order_id, order_status, items_total, paid_total,
        CAST(paid_total - items_total AS DECIMAL(18,2)) AS difference, n_null_payments
 FROM r WHERE items_total <> paid_total OR n_null_payments > 0
 """
+
+LANE_FREIGHT_PER_KG_SQL = "WITH " + _CUR + """,
+l AS (
+  SELECT s.seller_state, c.customer_state, COALESCE(p.product_category_name, 'unknown') AS category,
+         i.freight_value, p.product_weight_g
+  FROM (SELECT DISTINCT * FROM order_items) i
+  JOIN products p ON p.product_id = i.product_id AND p.product_weight_g IS NOT NULL
+  JOIN sellers s ON s.seller_id = i.seller_id
+  JOIN cur o ON o.order_id = i.order_id
+  JOIN (SELECT DISTINCT customer_id, customer_state FROM customers) c ON c.customer_id = o.customer_id
+)
+SELECT seller_state, customer_state, category, COUNT(*) AS n_items,
+       CAST(SUM(freight_value) AS DECIMAL(18,2)) AS total_freight, SUM(product_weight_g) / 1000.0 AS total_weight_kg,
+       CASE WHEN SUM(product_weight_g) > 0 THEN CAST(SUM(freight_value) AS DOUBLE) / (SUM(product_weight_g) / 1000.0) END
+         AS freight_per_kg
+FROM l GROUP BY 1, 2, 3
+"""
