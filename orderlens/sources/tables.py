@@ -10,14 +10,13 @@ from orderlens import schemas
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan ``<folder>/<name>.parquet`` with the table's declared column order.
+    """Scan ``<folder>/<name>.parquet`` with the table's declared schema.
 
-    Selecting by name keeps the declared order and lets Catalyst prune unused
-    columns from the scan; casts are no-ops when the stored types already match.
+    Declaring the schema skips the footer-reading inference pass and binds
+    columns by name; Catalyst still prunes unused columns from the scan.
     """
     schema = schemas.RAW_TABLES[name]
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    return spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 @dataclass(frozen=True)
