@@ -142,3 +142,9 @@ LEFT JOIN sellers s ON s.seller_id = i.seller_id
 LEFT JOIN pay ON pay.order_id = o.order_id LEFT JOIN rv ON rv.order_id = o.order_id
 LEFT JOIN tot ON tot.order_id = o.order_id
 """
+
+WRITE_ENRICHED_BY_DATE_CATEGORY_SQL = """
+SELECT order_id, order_item_id, product_id, seller_id, price, order_total_value,
+       strftime(order_purchase_timestamp, '%Y-%m') AS purchase_month,
+       COALESCE(product_category_name, 'unknown') AS category
+FROM (""" + ENRICHED_ORDERS_SQL + ")"

@@ -169,3 +169,6 @@ LEFT JOIN order_reviews r ON o.order_id = r.order_id
 LEFT JOIN order_items i ON o.order_id = i.order_id
 WHERE p.payment_value IS NOT NULL
 """
+
+FACTS_FOR_MONTH_SQL = "SELECT " + ", ".join(FACTS_FOR_MONTH_COLUMNS) + " FROM (" + ORDER_FACTS_SQL + \
+    ") WHERE order_year = 2018 AND order_month = 8"

@@ -449,3 +449,27 @@ SELECT CAST(year(order_purchase_timestamp) AS INT) AS order_year,
                      THEN 1 ELSE 0 END) AS BIGINT) AS late_shipments
 FROM cur JOIN pay USING (order_id) GROUP BY 1, 2
 """
+
+PEAK_MONTH_SQL = _FACTS_CTE + """,
+m AS (SELECT order_year, order_month, COUNT(*) AS total_orders FROM facts GROUP BY 1, 2)
+SELECT printf('%04d-%02d', order_year, order_month) AS period, total_orders
+FROM m ORDER BY total_orders DESC, period LIMIT 1
+"""
+
+WORST_LATE_MONTH_SQL = _FACTS_CTE + """,
+m AS (SELECT order_year, order_month, COUNT(*) AS n, SUM(is_late) AS k FROM facts GROUP BY 1, 2)
+SELECT printf('%04d-%02d', order_year, order_month) AS period, k * 100.0 / n AS late_rate
+FROM m ORDER BY k / n DESC, period LIMIT 1
+"""
+
+ORDER_VOLUME_GROWTH_SQL = _FACTS_CTE + """,
+m AS (SELECT order_year * 12 + order_month - 1 AS idx, printf('%04d-%02d', order_year, order_month) AS period,
+             COUNT(*) AS total_orders FROM facts GROUP BY 1, 2)
+SELECT a.period, a.total_orders, a.total_orders / b.total_orders AS mom_ratio,
+       a.total_orders / (SELECT total_orders FROM m ORDER BY idx LIMIT 1) AS growth_multiple,
+       CAST(a.idx - (SELECT MIN(idx) FROM m) AS INT) AS months_elapsed
+FROM m a LEFT JOIN m b ON b.idx = a.idx - 1
+"""
+
+TOP_LATE_SELLERS_SQL = "SELECT CAST(row_number() OVER (ORDER BY late_shipments DESC, seller_id ASC NULLS LAST) AS INT) " \
+    "AS late_rank, * FROM (" + SELLER_LATE_STATS_SQL + ") ORDER BY late_shipments DESC, seller_id ASC NULLS LAST LIMIT 20"

@@ -19,6 +19,11 @@ FOLDERS = ["sf0.01", "odd"]
         (summary.run_monthly_summary_by_order, summary.MONTHLY_SUMMARY_BY_ORDER_SQL),
         (summary.run_stage_row_counts, summary.STAGE_ROW_COUNTS_SQL),
         (summary.run_seller_late_stats, summary.SELLER_LATE_STATS_SQL),
+        (summary.run_peak_month, summary.PEAK_MONTH_SQL),
+        (summary.run_worst_late_month, summary.WORST_LATE_MONTH_SQL),
+        (summary.run_order_volume_growth, summary.ORDER_VOLUME_GROWTH_SQL),
+        (summary.run_top_late_sellers, summary.TOP_LATE_SELLERS_SQL),
+        (facts.run_facts_for_month, facts.FACTS_FOR_MONTH_SQL),
     ],
 )
 def test_matches_sql(spark, sf, fn, sql):
