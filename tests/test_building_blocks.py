@@ -14,12 +14,14 @@ def test_dedupe_records(spark):
 
 
 def test_standardize_dates(spark):
+    # Made-up answer-time texts in two accepted forms, plus junk and NULL.
     df = spark.createDataFrame([("2018-01-05 13:22:10",), ("05/01/2018 13:22",), ("junk",), (None,)], "t string")
     out = standardize_dates(df, ["t"], ["yyyy-MM-dd HH:mm:ss", "dd/MM/yyyy HH:mm"]).collect()
     assert [r["t"] for r in out] == [dt.datetime(2018, 1, 5, 13, 22, 10), dt.datetime(2018, 1, 5, 13, 22), None, None]
 
 
 def test_coerce_numeric_and_trim(spark):
+    # Made-up, deliberately spoilt numeric cells under a padded header.
     df = spark.createDataFrame([("x",), (" 4 ",), ("4.0",), ("NaN",), ("",)], "` revenue ` string")
     from orderlens.sources.csv import trim_headers
 
@@ -28,6 +30,7 @@ def test_coerce_numeric_and_trim(spark):
 
 
 def test_period_rate_and_filters(spark):
+    # Made-up monthly and delivery rows.
     df = spark.createDataFrame([(2018, 1, 16, 1), (2018, 2, 0, 0)], "order_year int, order_month int, total_orders long, late_shipments long")
     out = summary.with_late_rate(summary.with_period(df)).orderBy("period").collect()
     assert [(r["period"], r["late_rate"]) for r in out] == [("2018-01", 6.2), ("2018-02", None)]

@@ -147,6 +147,7 @@ def test_negative_review_terms_brute_force(spark):
 
 
 def test_report_rounding_and_ties(spark):
+    # Made-up monthly rows: late/total pairs chosen to hit rounding ties (1/16, 17/2000) and a 0 total.
     monthly = spark.createDataFrame(
         [(2018, 1, 16, 10.00, 1), (2018, 2, 2000, 20.50, 17), (2018, 3, 0, 0.0, 0), (2018, 5, 2000, 1.0, 17)],
         "order_year int, order_month int, total_orders long, revenue double, late_shipments long",
@@ -164,6 +165,7 @@ def test_report_rounding_and_ties(spark):
 
 
 def test_top_late_sellers_ties_put_null_last(spark):
+    # Made-up seller rows tied on late_shipments, one with a NULL seller.
     stats = spark.createDataFrame(
         [(None, 5, 1.0), ("b", 5, 2.0), ("a", 5, 3.0), ("c", 1, 1.0)],
         "seller_id string, late_shipments long, avg_delay_days double",
