@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _BUCKET_SHIFT = 44  # 2^20 buckets over the signed 64-bit hash range
@@ -67,22 +67,26 @@ def lower_quantiles(df: DataFrame, col: str, probs: Sequence[float], rel_error:
     below_exprs = [F.sum(F.when(F.col(col) < F.lit(lo), 1).otherwise(0)).alias(f"b{i}")
                    for i, (lo, _) in enumerate(brackets)]
     below_row = df.agg(*below_exprs).collect()[0]
-    inside: Column = F.lit(False)
-    for lo, hi in brackets:
-        inside = inside | F.col(col).between(F.lit(lo), F.lit(hi))
-    slice_counts = sorted(
-        (r[0], r[1]) for r in df.where(inside).groupBy(col).count().collect()
-    )
+    # Spark tags each bracket's rows itself, so every value/bound comparison
+    # uses Spark's semantics; the driver only walks counts in value order.
+    tagged = None
+    for i, (lo, hi) in enumerate(brackets):
+        part = (
+            df.where(F.col(col).between(F.lit(lo), F.lit(hi)))
+            .groupBy(col).count()
+            .select(F.lit(i).alias("b"), F.col(col).alias("v"), "count")
+        )
+        tagged = part if tagged is None else tagged.unionByName(part)
+    slices: dict[int, list] = {}
+    for r in tagged.collect():
+        slices.setdefault(r["b"], []).append((r["v"], r["count"]))
     cuts = []
     for i, q in enumerate(probs):
-        lo, hi = brackets[i]
         rank = max(1, math.ceil(q * n - 1e-9))
         seen = below_row[f"b{i}"] or 0
         cut = None
         if seen < rank:
-            for value, c in slice_counts:
-                if value < lo or value > hi:
-                    continue
+            for value, c in sorted(slices.get(i, [])):
                 seen += c
                 if seen >= rank:
                     cut = value

@@ -185,3 +185,14 @@ def summary_preview(spark, folder):
     from orderlens.plans import quality
 
     return quality.run_preview_first_orders(spark, folder).collect()
+
+
+def test_lower_quantiles_exact_on_decimals(spark):
+    from orderlens.operators.selection import lower_quantiles
+
+    t = RawTables.load(spark, sf_dir("sf0.1"))
+    money = t.order_payments.where("payment_value IS NOT NULL").select("payment_value")
+    values = sorted(r[0] for r in money.collect())
+    probs = [0.1, 0.2, 0.4, 0.6, 0.8, 0.95]
+    expected = [values[math.ceil(q * len(values)) - 1] for q in probs]
+    assert lower_quantiles(money, "payment_value", probs) == expected
