@@ -10,23 +10,16 @@ aggregates over those batch folders.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from orderlens import schemas
 from orderlens.functions.dates import hours_between, late_by_day, period
-from orderlens.operators.versions import distinct_rows
+from orderlens.operators.versions import distinct_rows, latest_per_key
 from orderlens.sources.store import LatestStore
-
-def _micros(col: str) -> F.Column:
-    epoch = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", epoch, F.col(col))
-
+from orderlens.workspace import path_exists
 
 def read_stream(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schema)
@@ -80,68 +73,55 @@ def stream_current_orders(spark: SparkSession, source: str, store_path: str, che
 
 # --- monthly late rate ----------------------------------------------------------------------
 
-_VERSION_STATE = T.StructType([
-    T.StructField("ext", T.LongType()), T.StructField("period", T.StringType()),
-    T.StructField("delivered", T.LongType()), T.StructField("late", T.LongType()),
-])
 _DELTA = T.StructType([
     T.StructField("period", T.StringType()), T.StructField("d_orders", T.LongType()),
     T.StructField("d_delivered", T.LongType()), T.StructField("d_late", T.LongType()),
 ])
 
 
-def _version_deltas():
-    """Per order: when a newer version arrives, retract the old one's counts and add the new one's."""
-
-    def step(key, batches, state):
-        import pandas as pd
-
-        best = None
-        for pdf in batches:
-            top = pdf.loc[pdf["ext"].idxmax()]
-            if best is None or top["ext"] > best["ext"]:
-                best = top
-        if best is None:
-            return
-        rows = []
-        if state.exists:
-            ext, old_period, old_delivered, old_late = state.get
-            if ext >= best["ext"]:
-                return
-            rows.append((old_period, -1, -old_delivered, -old_late))
-        rows.append((best["period"], 1, int(best["delivered"]), int(best["late"])))
-        state.update((int(best["ext"]), best["period"], int(best["delivered"]), int(best["late"])))
-        yield pd.DataFrame(rows, columns=["period", "d_orders", "d_delivered", "d_late"])
-
-    return step
+def _contribution(df: DataFrame, sign: int) -> DataFrame:
+    return df.select(
+        period("order_purchase_timestamp").alias("period"),
+        F.lit(sign).cast("long").alias("d_orders"),
+        (F.col("order_delivered_customer_date").isNotNull().cast("long") * sign).alias("d_delivered"),
+        (late_by_day("order_delivered_customer_date", "order_estimated_delivery_date").cast("long") * sign).alias(
+            "d_late"
+        ),
+    )
 
 
 def stream_monthly_late_rate(spark: SparkSession, source: str, log: str, checkpoint: str,
                              files_per_batch: int | None = None) -> DataFrame:
     """Per purchase month: current orders, deliveries and late deliveries, revised by newer versions.
 
-    The state store keeps each order's counted version; a newer version
-    emits a retraction and an addition.  Each batch's summed deltas land in
-    its own folder; the answer adds them up per month.
+    Each micro-batch compares its newest version of every order with the
+    version held in a current-orders store: a newer version retracts the
+    stored one's counts and adds its own.  The batch's summed deltas are
+    written to a folder named after the batch before the store is merged;
+    when a replayed batch finds that folder complete it only repeats the
+    (idempotent) merge, so nothing is counted twice.  All of it runs as
+    joins and aggregates, with no per-order Python.
     """
-    versions = read_stream(spark, source, schemas.SHOP_ORDERS, files_per_batch).select(
-        "order_id",
-        _micros("extracted_at").alias("ext"),
-        period("order_purchase_timestamp").alias("period"),
-        F.col("order_delivered_customer_date").isNotNull().cast("long").alias("delivered"),
-        late_by_day("order_delivered_customer_date", "order_estimated_delivery_date").cast("long").alias("late"),
-    )
-    deltas = versions.groupBy("order_id").applyInPandasWithState(
-        _version_deltas(), _DELTA, _VERSION_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    write = _batch_writer(log)
+    store = LatestStore(spark, log.rstrip("/") + "_orders", schemas.SHOP_ORDERS, "order_id", "extracted_at")
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        write(df.groupBy("period").agg(F.sum("d_orders").alias("d_orders"),
-                                       F.sum("d_delivered").alias("d_delivered"),
-                                       F.sum("d_late").alias("d_late")), batch_id)
-
-    _run(deltas, sink, checkpoint)
+        folder = f"{log.rstrip('/')}/batch={batch_id:012d}"
+        if not path_exists(spark, f"{folder}/_SUCCESS"):
+            fresh = latest_per_key(df, "order_id", "extracted_at").checkpoint(eager=True)
+            stored = store.read().join(fresh.select("order_id"), "order_id", "left_semi")
+            old = stored.select([F.col(c).alias(f"old_{c}") for c in stored.columns])
+            paired = fresh.join(old, fresh["order_id"] == old["old_order_id"], "left")
+            newer = paired.where(F.col("old_extracted_at").isNull() | (F.col("extracted_at") > F.col("old_extracted_at")))
+            replaced = newer.where(F.col("old_order_id").isNotNull()).select(
+                [F.col(f"old_{c}").alias(c) for c in stored.columns]
+            )
+            deltas = _contribution(newer.select(fresh.columns), 1).unionByName(_contribution(replaced, -1))
+            (deltas.groupBy("period").agg(F.sum("d_orders").alias("d_orders"), F.sum("d_delivered").alias("d_delivered"),
+                                          F.sum("d_late").alias("d_late"))
+             .write.mode("overwrite").parquet(folder))
+        store.merge(df)
+
+    _run(read_stream(spark, source, schemas.SHOP_ORDERS, files_per_batch), sink, checkpoint)
     return monthly_late_rate_from_log(spark, log)
 
 
@@ -164,28 +144,6 @@ _ALERT = T.StructType([
     T.StructField("order_delivered_carrier_date", T.TimestampNTZType()),
     T.StructField("extracted_at", T.TimestampNTZType()),
 ])
-_ALERTED = T.StructType([T.StructField("alerted", T.BooleanType())])
-
-
-def _first_alert():
-    """Emits a line's earliest triggering version once; later triggers are remembered and dropped."""
-
-    def step(key, batches, state):
-        import pandas as pd
-
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        frames = [pdf for pdf in batches if len(pdf)]
-        if not frames:
-            return
-        allrows = pd.concat(frames)
-        first = allrows.sort_values("extracted_at", kind="stable").head(1)
-        state.update((True,))
-        yield first
-
-    return step
 
 
 def stream_missed_handover_alerts(spark: SparkSession, source: str, items: DataFrame, log: str,
@@ -193,25 +151,44 @@ def stream_missed_handover_alerts(spark: SparkSession, source: str, items: DataF
     """One alert per order line whose order version shows a handover after the line's limit.
 
     Order versions stream in and meet the static item lines (distinct rows)
-    on ``order_id``; the state store remembers alerted lines across batches
-    and restarts.
+    on ``order_id``.  Per batch, each line keeps its earliest triggering
+    version, lines alerted by earlier batches are dropped (anti-join on the
+    alert log, read only up to the previous batch so a replay rewrites the
+    same folder), and the rest are written to the batch's folder.
     """
     lines = distinct_rows(items).select("order_id", "order_item_id", "seller_id", "shipping_limit_date")
+    keys = ["order_id", "order_item_id"]
+
+    def sink(df: DataFrame, batch_id: int) -> None:
+        triggers = df.join(lines, "order_id", "inner").where(
+            F.col("shipping_limit_date") < F.col("order_delivered_carrier_date")
+        )
+        first = triggers.groupBy(*keys).agg(
+            F.min(F.struct("extracted_at", "order_delivered_carrier_date", "seller_id", "shipping_limit_date")).alias("_t")
+        ).select(*keys, "_t.*")
+        earlier = _read_log_before(spark, log, batch_id).select(*keys)
+        new = first.join(earlier, keys, "left_anti").select([f.name for f in _ALERT.fields])
+        new.write.mode("overwrite").parquet(f"{log.rstrip('/')}/batch={batch_id:012d}")
+
     versions = read_stream(spark, source, schemas.SHOP_ORDERS, files_per_batch).select(
         "order_id", "order_delivered_carrier_date", "extracted_at"
     )
-    triggers = versions.join(lines, "order_id", "inner").where(
-        F.col("shipping_limit_date") < F.col("order_delivered_carrier_date")
-    ).select([f.name for f in _ALERT.fields])
-    alerts = triggers.groupBy("order_id", "order_item_id").applyInPandasWithState(
-        _first_alert(), _ALERT, _ALERTED, "append", GroupStateTimeout.NoTimeout
-    )
-    _run(alerts, _batch_writer(log), checkpoint)
+    _run(versions, sink, checkpoint)
     return _read_log(spark, log, _ALERT).withColumn(
         "hours_late", hours_between("shipping_limit_date", "order_delivered_carrier_date")
     )
 
 
+def _read_log_before(spark: SparkSession, log: str, batch_id: int) -> DataFrame:
+    """Alert rows written by batches before ``batch_id``."""
+    schema = T.StructType(list(_ALERT.fields) + [T.StructField("batch", T.LongType())])
+    try:
+        df = spark.read.schema(schema).parquet(log)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    return df.where(F.col("batch") < batch_id)
+
+
 # --- seller review scores -------------------------------------------------------------------
 
 _SELLER_PARTIAL = T.StructType([
