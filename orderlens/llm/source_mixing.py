@@ -21,7 +21,7 @@ from orderlens.llm import tables
 PERIOD = 1000
 BLOCK_CHARS = 1 << 16
 #: Documents of a source that are put in order together.
-BUCKET_ROWS = 20_000
+BUCKET_ROWS = 5_000
 
 
 def tempered_weights(sizes: dict[str, int], exponent: float = 0.8) -> dict[str, float]:
@@ -64,12 +64,13 @@ def _schedule(shares: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.lit(PERIOD - 1)), start, next_block)["order"]
 
 
-def mix(docs: DataFrame, weights: dict[str, float] | None = None, source: str = "source", text: str = "text",
-        block_chars: int = BLOCK_CHARS) -> DataFrame:
+def mix(docs: DataFrame, weights: dict[str, float] | None = None, chars: str | Column | None = None,
+        block_chars: int = BLOCK_CHARS, slot_col: str = "slot", copy_col: str = "copy") -> DataFrame:
     """``docs`` with ``slot``, the place of the document's block in the mixture, and ``copy``, from 0.
 
-    ``weights`` has every source of the documents (a null source is ''), by default
-    tempered_weights.  A text counts by its characters, an empty or null one as one.  The mixture is as
+    ``docs`` has doc_id and source, and ``chars`` is a document's length, by default that of its text; an empty or
+    null text counts as one character.  ``weights`` has every source (a null source is ''), by default
+    tempered_weights.  The mixture is as
     long as its relatively largest source; the others are repeated up to their weight, so
     weights far from the sources' sizes repeat documents often.
     """
@@ -77,13 +78,13 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, source: str =
     name, length, mark, bucket, ahead, start, own = (
         tables.free_name(docs, n) for n in ("_name", "_length", "_mark", "_bucket", "_ahead", "_start", "_plan"))
     keyed = docs.withColumns({
-        name: F.coalesce(source, F.lit("")),
-        length: F.greatest(F.coalesce(F.length(text), F.lit(1)), F.lit(1)).cast("long"),
+        name: F.coalesce("source", F.lit("")),
+        length: F.greatest(F.length("text") if chars is None else chars, F.lit(1)).cast("long"),
     }).withColumn(mark, F.xxhash64("doc_id", length))
     measured = keyed.groupBy(name).agg(F.sum(length), F.count("*")).collect()  # one row a source
     sizes = {r[0]: r[1] for r in measured}
     if not sizes:
-        return docs.withColumns({"slot": F.lit(0).cast("long"), "copy": F.lit(0).cast("long")})
+        return docs.withColumns({slot_col: F.lit(0).cast("long"), copy_col: F.lit(0).cast("long")})
     shares = period_shares({s: (weights or tempered_weights(sizes)).get(s, 0) for s in sizes})
     names = sorted(shares)
     blocks = {s: -(-sizes[s] // block_chars) for s in names}
@@ -110,15 +111,15 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, source: str =
         .join(starts, [name, bucket])
         .withColumn(start, F.expr(f"(`{start}` + `{ahead}`) DIV {block_chars}"))
         .join(F.broadcast(sources.select(name, planned)), name)
-        .withColumn("copy", F.expr(f"explode(sequence(0L, ({own}.wanted - 1 - `{start}`) DIV {own}.blocks))"))
-        .withColumn(start, F.col(start) + F.col("copy") * F.col(f"{own}.blocks"))
-        .withColumn("slot", F.expr(
+        .withColumn(copy_col, F.expr(f"explode(sequence(0L, ({own}.wanted - 1 - `{start}`) DIV {own}.blocks))"))
+        .withColumn(start, F.col(start) + F.col(copy_col) * F.col(f"{own}.blocks"))
+        .withColumn(slot_col, F.expr(
             f"`{start}` DIV {own}.share * {PERIOD} + get({own}.places, CAST(`{start}` % {own}.share AS INT))"))
-        .select(*docs.columns, "slot", "copy")
+        .select(*[c for c in docs.columns if c not in (slot_col, copy_col)], slot_col, copy_col)
     )
 
 
 def run_source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document, and of its repetitions, in a mixture with tempered source weights."""
-    docs = tables.read(spark, folder, "documents").select("doc_id", "source", "text")
-    return mix(docs).select("doc_id", "source", "copy", "slot", F.length("text").alias("chars"))
+    docs = tables.read(spark, folder, "documents").select("doc_id", "source", F.length("text").alias("chars"))
+    return mix(docs, chars="chars").select("doc_id", "source", "copy", "slot", "chars")

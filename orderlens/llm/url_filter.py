@@ -87,7 +87,7 @@ def character_evidence(grams: DataFrame) -> DataFrame:
 def calibrated_threshold(scored: DataFrame) -> float:
     """The score that best separates the known ``verdict`` values, both weighing the same; 0 if one is missing.
 
-    Scores are counted in steps of 0.01 between -5 and 5, so the search handles about a thousand rows.
+    It lies in the middle between the lowest score above it and the next one below.  Scores are counted in steps of 0.01 between -5 and 5, so the search handles about a thousand rows.
     """
     step = F.round(F.greatest(F.least("score", F.lit(5.0)), F.lit(-5.0)), 2)
     steps = scored.where(F.col("verdict").isNotNull()).groupBy(step.alias("step")).agg(
@@ -96,16 +96,19 @@ def calibrated_threshold(scored: DataFrame) -> float:
     right = (F.sum("allow").over(from_here) / F.sum("allow").over(every)
              - F.sum("block").over(from_here) / F.sum("block").over(every))
     rated = steps.where("allow + block > 0").withColumn("all_allow", F.sum("allow").over(every)).withColumn(
-        "all_block", F.sum("block").over(every)).where("all_allow > 0 AND all_block > 0").withColumn("right", right)
+        "all_block", F.sum("block").over(every)).where("all_allow > 0 AND all_block > 0").withColumns(
+        {"right": right, "below": F.coalesce(F.lead("step").over(from_here), "step")})
     row = rated.orderBy(F.desc("right"), "step").first()
-    return float(row["step"]) if row else 0.0
+    return (row["step"] + row["below"]) / 2 if row else 0.0
 
 
 def judge(pages: DataFrame, rules: dict[str, str], url: str = "url") -> DataFrame:
     """``pages`` with host, path, rule, verdict (allow or block) and, for URLs without a rule, the models' score.
 
     A null URL or one without ``://`` is judged as an empty address.  Repeated addresses are learnt once.
+    Columns of ``pages`` with these names are replaced.
     """
+    pages = pages.drop("host", "path", "rule", "verdict", "score", "address")
     host, path = host_and_path(url)
     keyed = pages.withColumns({"host": host, "path": path})
     keyed = keyed.withColumn("rule", rule_of(F.col("host"), F.col("path"), rules)).withColumn(
