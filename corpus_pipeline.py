@@ -44,7 +44,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Orders the documents so that the sources alternate by weight, repeating those of short sources."""
-    return source_mixing.mix(docs).orderBy("slot").select(docs.columns)
+    slot, copy = tables.free_name(docs, "_slot"), tables.free_name(docs, "_copy")
+    return source_mixing.mix(docs, slot_col=slot, copy_col=copy).orderBy(slot).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
