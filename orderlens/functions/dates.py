@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,11 @@ def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def wall_clock(value: dt.datetime) -> Column:
+    """A wall-clock time as a literal.  A plain literal of a datetime would shift with the session's time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def calendar_days(end: str | Column, start: str | Column) -> Column:
     """Calendar days from ``start``'s date to ``end``'s date; NULL if either is NULL."""
     return F.datediff(F.to_date(_c(end)), F.to_date(_c(start)))

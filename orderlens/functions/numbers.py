@@ -42,10 +42,10 @@ def ratio_percent_half_even(num: Column, den: Column, places: int = 1) -> Column
 def parse_number(text: Column) -> Column:
     """Trimmed text that reads as a decimal number, as double; anything else NULL.
 
-    ``'4.0'`` and ``' 4 '`` give 4.0; ``'x'``, ``''`` and ``'NaN'`` give NULL.
+    ``'4.0'`` and ``' 4 '`` give 4.0; ``'x'``, ``''``, ``'4d'``, ``'NaN'`` and ``'Infinity'`` give NULL.
     """
-    value = F.trim(text).try_cast("double")
-    return F.when(~F.isnan(value), value)
+    value = F.trim(text)
+    return F.when(value.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), value.try_cast("double"))
 
 
 def safe_ratio(num: Column, den: Column) -> Column:

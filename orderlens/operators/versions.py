@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 def latest_per_key(df: DataFrame, key: str | Sequence[str], version: str) -> DataFrame:
     """One row per key: the row with the greatest ``version``.
 
-    Written as ``max(struct(version, …))`` per key, a hash aggregate with a
-    map-side partial step: a hot key collapses to one row per task before the
-    shuffle, and no sort of whole groups is needed (a window would need one).
+    Written as ``max(struct(version, …))`` per key, an aggregate with a
+    map-side partial step: a hot key collapses to one row per task before the shuffle.
     Rows that tie on key and version are exact copies, so the pick is unique;
     where they are not, the struct order still makes it deterministic.
     """
@@ -30,8 +29,14 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], version: str) -> Dat
     )
 
 
-def current_orders(shop_orders: DataFrame) -> DataFrame:
-    """Per ``order_id``, the ``shop_orders`` row with the greatest ``extracted_at``."""
+def current_orders(shop_orders: DataFrame, *columns: str) -> DataFrame:
+    """Per ``order_id``, the ``shop_orders`` row with the greatest ``extracted_at``.
+
+    Name the ``columns`` that the caller uses besides these two: the aggregate takes all columns it
+    is given, so only a selection before it keeps the others out of the scan and the shuffle.
+    """
+    if columns:
+        shop_orders = shop_orders.select("order_id", "extracted_at", *columns)
     return latest_per_key(shop_orders, "order_id", "extracted_at")
 
 

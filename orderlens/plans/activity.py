@@ -13,7 +13,7 @@ from orderlens.sources.tables import RawTables
 
 def hourly_purchase_profile(orders: DataFrame) -> DataFrame:
     """Current orders per weekday (1 = Monday) and hour of purchase, with share of all orders."""
-    cur = current_orders(orders)
+    cur = current_orders(orders, "order_purchase_timestamp")
     ts = F.col("order_purchase_timestamp")
     agg = cur.groupBy(
         (F.weekday(ts) + 1).cast("int").alias("weekday"), F.hour(ts).cast("int").alias("hour")
@@ -23,8 +23,11 @@ def hourly_purchase_profile(orders: DataFrame) -> DataFrame:
 
 def seller_monthly_activity(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Per purchase month: active and first-time sellers, items, revenue, largest seller's item share."""
-    cur = current_orders(orders).select("order_id", period("order_purchase_timestamp").alias("period"))
-    lines = distinct_rows(items).where(F.col("seller_id").isNotNull()).join(cur, "order_id", "inner")
+    cur = current_orders(orders, "order_purchase_timestamp").select("order_id", period("order_purchase_timestamp").alias("period"))
+    lines = (
+        distinct_rows(items.select("order_id", "order_item_id", "seller_id", "price"))
+        .where(F.col("seller_id").isNotNull()).join(cur, "order_id", "inner")
+    )
     per_seller = lines.groupBy("period", "seller_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("price").alias("rev")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlens import schemas
 from orderlens.functions.dates import late_by_day, month_index_of_period, period
+from orderlens.functions.numbers import safe_ratio
 from orderlens.functions.text import category_or_unknown
 from orderlens.operators.itemsets import frequent_itemsets, min_count_for_share
 from orderlens.operators.versions import current_orders, distinct_rows
@@ -51,19 +52,20 @@ def category_revenue_distribution(items: DataFrame, products: DataFrame) -> Data
 
 def category_monthly_revenue(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Item revenue per category and purchase month with change from the previous calendar month."""
-    cur = current_orders(orders).select("order_id", period("order_purchase_timestamp").alias("period"))
+    cur = current_orders(orders, "order_purchase_timestamp").select("order_id", period("order_purchase_timestamp").alias("period"))
     lines = _categorised_items(items, products).join(cur, "order_id", "inner")
     agg = lines.groupBy("category", "period").agg(F.sum("price").cast(schemas.TOTAL).alias("revenue"))
     prev = Window.partitionBy("category").orderBy("_idx").rangeBetween(-1, -1)
     return agg.withColumn("_idx", month_index_of_period("period")).select(
         "category", "period", "revenue",
-        (F.col("revenue").cast("double") / F.max(F.col("revenue").cast("double")).over(prev) - 1).alias("mom_change"),
+        (safe_ratio(F.col("revenue"), F.max("revenue").over(prev)) - 1).alias("mom_change"),
     )
 
 
 def category_late_rates(orders: DataFrame, items: DataFrame, products: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per category: delivered orders containing it, late ones and their mean review."""
-    cur = current_orders(orders).where(F.col("order_delivered_customer_date").isNotNull()).select(
+    delivered = current_orders(orders, "order_delivered_customer_date", "order_estimated_delivery_date")
+    cur = delivered.where(F.col("order_delivered_customer_date").isNotNull()).select(
         "order_id", late_by_day("order_delivered_customer_date", "order_estimated_delivery_date").alias("late")
     )
     order_cats = _categorised_items(items, products).select("order_id", "category").distinct()
@@ -87,7 +89,7 @@ def category_late_rates(orders: DataFrame, items: DataFrame, products: DataFrame
 
 def category_baskets(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """One row per current order with its distinct categories as an array."""
-    cur = current_orders(orders).select("order_id")
+    cur = orders.select("order_id").distinct()
     return (
         _categorised_items(items, products)
         .join(cur, "order_id", "left_semi")
@@ -200,7 +202,7 @@ m AS (
   FROM ci JOIN cur o USING (order_id) GROUP BY 1, 2
 )
 SELECT a.category, a.period, CAST(a.revenue AS DECIMAL(18,2)) AS revenue,
-       CAST(a.revenue AS DOUBLE) / CAST(b.revenue AS DOUBLE) - 1 AS mom_change
+       CAST(a.revenue AS DOUBLE) / nullif(CAST(b.revenue AS DOUBLE), 0) - 1 AS mom_change
 FROM m a LEFT JOIN m b ON a.category = b.category
  AND strptime(b.period, '%Y-%m') = strptime(a.period, '%Y-%m') - INTERVAL 1 MONTH
 """

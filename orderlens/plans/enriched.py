@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderlens import schemas
 from orderlens.functions.text import category_or_unknown, clean_label
 from orderlens.operators.versions import current_orders, distinct_rows
+from orderlens.sources.storage import write_partitioned
 from orderlens.sources.tables import RawTables
 from orderlens.workspace import new_run_dir
 
@@ -82,12 +83,7 @@ def write_by_date_category(enriched: DataFrame, path: str, grain: str = "month")
             "category": category_or_unknown("product_category_name"),
         }
     )
-    (
-        out.hint("rebalance", "purchase_month", "category")
-        .write.mode("overwrite")
-        .partitionBy("purchase_month", "category")
-        .parquet(path)
-    )
+    write_partitioned(out, path, ["purchase_month", "category"])
 
 
 def read_by_date_category(spark: SparkSession, path: str) -> DataFrame:

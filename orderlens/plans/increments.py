@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens import schemas
+from orderlens.functions.dates import wall_clock
 from orderlens.plans.facts import order_facts, read_order_facts
 from orderlens.sources.storage import overwrite_partitions
 from orderlens.sources.store import LatestStore, Progress
 from orderlens.sources.tables import RawTables
 
 
-def current_orders_store(spark: SparkSession, path: str, buckets: int = 64) -> LatestStore:
+def current_orders_store(spark: SparkSession, path: str) -> LatestStore:
     """The stored current-orders table: latest ``extracted_at`` per ``order_id``."""
-    return LatestStore(spark, path, schemas.SHOP_ORDERS, "order_id", "extracted_at", buckets)
+    return LatestStore(spark, path, schemas.SHOP_ORDERS, "order_id", "extracted_at")
 
 
 def merge_order_extracts(spark: SparkSession, extracts: DataFrame, store_path: str,
@@ -32,12 +33,12 @@ def merge_order_extracts(spark: SparkSession, extracts: DataFrame, store_path: s
     store = current_orders_store(spark, store_path)
     progress = Progress(spark, store_path + "_progress")
     last = progress.last()
-    pending = extracts if last is None else extracts.where(F.col("extracted_at") > F.lit(last))
+    pending = extracts if last is None else extracts.where(F.col("extracted_at") > wall_clock(last))
     if max_extracts is not None:
         marks = pending.select("extracted_at").distinct().orderBy("extracted_at").limit(max_extracts)
         upper = marks.agg(F.max("extracted_at")).collect()[0][0]
         if upper is not None:
-            pending = pending.where(F.col("extracted_at") <= F.lit(upper))
+            pending = pending.where(F.col("extracted_at") <= wall_clock(upper))
     upper = pending.agg(F.max("extracted_at")).collect()[0][0]
     if upper is not None:
         store.merge(pending)
@@ -56,7 +57,7 @@ def incremental_fact_refresh(spark: SparkSession, t: RawTables, facts_path: str)
     progress = Progress(spark, facts_path.rstrip("/") + "_progress")
     last = progress.last()
     orders = t.shop_orders
-    new = orders if last is None else orders.where(F.col("extracted_at") > F.lit(last))
+    new = orders if last is None else orders.where(F.col("extracted_at") > wall_clock(last))
     upper = new.agg(F.max("extracted_at")).collect()[0][0]
     if upper is not None:
         d = F.to_date("order_purchase_timestamp")

@@ -42,7 +42,7 @@ def installment_profile(payments: DataFrame) -> DataFrame:
 
 def approval_lag_by_payment_type(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Per payment type: approved orders and hours from purchase to approval (mean, p50, p90, >24h)."""
-    approved = current_orders(orders).where(F.col("order_approved_at").isNotNull()).select(
+    approved = current_orders(orders, "order_purchase_timestamp", "order_approved_at").where(F.col("order_approved_at").isNotNull()).select(
         "order_id", hours_between("order_purchase_timestamp", "order_approved_at").alias("hours")
     )
     types = payments.select("order_id", clean_label("payment_type").alias("payment_type")).distinct()
@@ -58,7 +58,7 @@ def approval_lag_by_payment_type(orders: DataFrame, payments: DataFrame) -> Data
 
 def freight_ratio_by_state(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
     """Per customer state: items, price and freight totals, freight ratio, share of free freight."""
-    cur = current_orders(orders).select("order_id", "customer_id")
+    cur = current_orders(orders, "customer_id").select("order_id", "customer_id")
     cust = distinct_rows(customers.select("customer_id", "customer_state"))
     rows = distinct_rows(items).join(cur, "order_id", "inner").join(cust, "customer_id", "left")
     agg = rows.groupBy("customer_state").agg(
@@ -85,7 +85,7 @@ def lane_freight_per_kg(orders: DataFrame, items: DataFrame, products: DataFrame
     NULL when the weight sums to 0.  High values flag lanes where shipping is
     priced well above the network's norm.
     """
-    cur = current_orders(orders).select("order_id", "customer_id")
+    cur = current_orders(orders, "customer_id").select("order_id", "customer_id")
     cust = distinct_rows(customers.select("customer_id", "customer_state"))
     prods = products.select(
         "product_id", F.coalesce("product_category_name", F.lit("unknown")).alias("category"), "product_weight_g"
@@ -117,7 +117,7 @@ def payment_reconciliation(orders: DataFrame, items: DataFrame, payments: DataFr
         F.sum("payment_value").alias("paid_total"),
         F.sum(F.col("payment_value").isNull().cast("long")).alias("n_null_payments"),
     )
-    cur = current_orders(orders).select("order_id", "order_status")
+    cur = current_orders(orders, "order_status").select("order_id", "order_status")
     rows = cur.join(it, "order_id", "left").join(pay, "order_id", "left").select(
         "order_id", "order_status",
         F.coalesce("items_total", F.lit(0)).cast(schemas.TOTAL).alias("items_total"),

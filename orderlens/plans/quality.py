@@ -10,6 +10,7 @@ from orderlens.functions.text import clean_label
 from orderlens.operators.versions import current_orders, distinct_rows
 from orderlens.plans.delivery import join_item_orders, join_product_category
 from orderlens.sources.tables import RawTables
+from orderlens.workspace import new_run_dir
 
 # Order statuses the marketplace uses, after trimming and lower-casing.
 KNOWN_STATUSES = ["delivered", "shipped", "canceled", "unavailable", "invoiced", "processing", "created", "approved"]
@@ -158,7 +159,10 @@ def run_status_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_validate_raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return order_rule_violations(RawTables.load(spark, data_dir).shop_orders)
+    """Stores the passing and the quarantined rows as two tables and returns the latter."""
+    folder = new_run_dir(spark, "checked_orders")
+    write_quarantine(RawTables.load(spark, data_dir).shop_orders, f"{folder}/valid", f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/quarantine")
 
 
 def run_orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:

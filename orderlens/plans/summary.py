@@ -8,11 +8,14 @@ materialised facts but never builds them.
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens import schemas
-from orderlens.functions.dates import calendar_days, late_by_day, month_index_of_period, period, period_of
+from orderlens.functions.dates import calendar_days, late_by_day, month_index_of_period, period, period_of, wall_clock
 from orderlens.functions.numbers import ratio_percent_half_even, ratio_percent_half_up, safe_ratio
 from orderlens.operators.fanout import order_fanout
 from orderlens.operators.versions import current_orders, distinct_rows
@@ -75,12 +78,10 @@ def month_late_rate(t: RawTables, year: int = 2018, month: int = 8) -> DataFrame
 
     A global aggregate always yields a row, so an empty month gives NULL, 0, NULL.
     """
-    rows = (
-        fanout_of(t)
-        .where(F.col("fact_rows") > 0)
-        .transform(_with_calendar)
-        .where((F.col("order_year") == year) & (F.col("order_month") == month))
-    )
+    bought = F.col("order_purchase_timestamp")  # a range on the stored column reaches the scan
+    start, end = dt.datetime(year, month, 1), dt.datetime(year + month // 12, month % 12 + 1, 1)
+    in_month = t.shop_orders.where((bought >= wall_clock(start)) & (bought < wall_clock(end)))
+    rows = fanout_of(replace(t, shop_orders=in_month)).where(F.col("fact_rows") > 0).transform(_with_calendar)
     agg = rows.agg(
         F.sum(F.col("is_late") * F.col("fact_rows")).cast("long").alias("late_count"),
         F.coalesce(F.sum("fact_rows"), F.lit(0)).cast("long").alias("total"),

@@ -1,10 +1,9 @@
-"""A keyed table that keeps the latest version of each key, stored as bucketed Parquet.
+"""A keyed table of latest versions, stored as appended Parquet.
 
-Upserts rewrite only the hash buckets their keys fall into (dynamic
-partition overwrite), so a daily extract touching a small share of keys does
-not rewrite the whole table.  The merge keeps, per key, the row with the
-greatest version, so applying the same updates twice, or in any split,
-leaves the same table.
+Each merge appends the newest versions of its rows, and reading picks the
+greatest version of each key.  Nothing that is stored is ever rewritten or
+deleted, so a small extract costs little and a stop at any point loses nothing:
+applying the same updates again, or in any split, gives the same table.
 """
 
 from __future__ import annotations
@@ -16,59 +15,29 @@ from pyspark.sql import types as T
 
 from orderlens.operators.versions import latest_per_key
 
-BUCKET = "_bucket"
-
 
 class LatestStore:
-    """Latest row per ``key`` (by ``version``) at ``path``, split into ``buckets`` hash buckets."""
+    """Latest row per ``key`` (by ``version``) at ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str, version: str,
-                 buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str, version: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.key = key
         self.version = version
-        self.buckets = buckets
-
-    def _stored_schema(self) -> T.StructType:
-        return T.StructType(list(self.schema.fields) + [T.StructField(BUCKET, T.IntegerType(), True)])
 
-    def _stored(self) -> DataFrame | None:
+    def read(self) -> DataFrame:
+        """The current rows."""
         try:
-            return self.spark.read.schema(self._stored_schema()).parquet(self.path)
+            stored = self.spark.read.schema(self.schema).parquet(self.path)
         except AnalysisException:
-            return None
-
-    def read(self) -> DataFrame:
-        """The current rows (without the bucket column)."""
-        stored = self._stored()
-        if stored is None:
             return self.spark.createDataFrame([], self.schema)
-        return stored.select([f.name for f in self.schema.fields])
+        return latest_per_key(stored, self.key, self.version)
 
     def merge(self, updates: DataFrame) -> None:
-        """Upserts ``updates``: a row replaces the stored one only when its version is greater.
-
-        The merged buckets are checkpointed to the shared checkpoint folder
-        before they overwrite their partitions, which cuts the plan's read of
-        the same files it replaces.
-        """
-        cols = [f.name for f in self.schema.fields]
-        bucket = F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
-        fresh = updates.select(cols).withColumn(BUCKET, bucket)
-        stored = self._stored()
-        if stored is not None:
-            touched = fresh.select(BUCKET).distinct()
-            fresh = fresh.unionByName(stored.join(touched, BUCKET, "left_semi"))
-        merged = latest_per_key(fresh, [self.key, BUCKET], self.version).checkpoint(eager=True)
-        (
-            merged.repartition(BUCKET)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.path)
-        )
+        """Adds ``updates``: a row replaces the current one only when its version is greater."""
+        newest = latest_per_key(updates.select(self.schema.fieldNames()), self.key, self.version)
+        newest.write.mode("append").parquet(self.path)
 
 
 class Progress:

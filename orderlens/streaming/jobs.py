@@ -242,20 +242,16 @@ _HOURLY = T.StructType([
 
 
 def stream_hourly_purchases(spark: SparkSession, source: str, log: str, checkpoint: str,
-                            files_per_batch: int | None = None, lateness: str = "400 days") -> DataFrame:
+                            files_per_batch: int | None = None) -> DataFrame:
     """Orders per one-hour purchase window, each order counted once.
 
-    A watermark on the purchase time bounds the de-duplication state: an
-    order's key is forgotten once the watermark passes its purchase hour by
-    ``lateness``, which must exceed the longest delay between a purchase and
-    the first landing of its order.
+    An order may land at any time after its purchase, so every order's key stays in the
+    state store; use the RocksDB provider, which keeps large state on disk.
     """
     orders = (
         read_stream(spark, source, schemas.SHOP_ORDERS, files_per_batch)
-        .select("order_id", "order_purchase_timestamp",
-                F.col("order_purchase_timestamp").cast("timestamp").alias("_event"))
-        .withWatermark("_event", lateness)
-        .dropDuplicates(["order_id", "_event"])
+        .select("order_id", "order_purchase_timestamp")
+        .dropDuplicates(["order_id", "order_purchase_timestamp"])
     )
     write = _batch_writer(log)
 
