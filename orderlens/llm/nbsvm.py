@@ -96,19 +96,20 @@ def fit_curve(margins: np.ndarray, good: np.ndarray, steps: int = 50) -> tuple[f
     return float(at[0]), float(at[1])
 
 
-def train(examples: DataFrame, per_class: int = 3000) -> NaiveBayesSvm | None:
-    """A model fitted to labelled ``examples`` (doc_id, text, quality 0 or 1); None if a class is missing.
+def train(docs: DataFrame, labels: DataFrame, per_class: int = 3000) -> NaiveBayesSvm | None:
+    """A model fitted to ``docs`` (doc_id, text) by their ``labels`` (doc_id, quality 0 or 1); None if a class is missing.
 
-    It learns from a hash sample of about ``per_class`` texts of each class, which arrive at the
+    The sample is drawn from the labels, so only its ids are sent to the texts.  It learns from a hash sample of about ``per_class`` texts of each class, which arrive at the
     driver as their distinct buckets (at most BUCKETS integers each).  A third of the sample is left out
     of the fit and sets the logistic curve.
     """
-    usable = examples.where(F.col("quality").isin(0, 1) & (F.length("text") > 0))
+    usable = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "quality")
     counts = {r["quality"]: r["count"] for r in usable.groupBy("quality").count().collect()}
     if len(counts) < 2:
         return None
     share = F.when(F.col("quality") == 1, per_class / counts[1]).otherwise(per_class / counts[0])
-    sampled = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    drawn = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    sampled = docs.where(F.length("text") > 0).select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
 
     def bucketed(texts: pd.Series) -> pd.Series:
         return texts.map(lambda text: indicators(text).astype(np.int32))
@@ -151,7 +152,6 @@ def with_quality(docs: DataFrame, model: NaiveBayesSvm | None, text: str = "text
 def run_quality_scores(spark: SparkSession, folder: str, threshold: float = 0.7) -> DataFrame:
     """The quality score of every document, learnt from the labelled three quarters."""
     docs = tables.read(spark, folder, "documents")
-    labels = tables.read(spark, folder, "labels").select("doc_id", "quality")
-    model = train(docs.where(~tables.held_out()).select("doc_id", "text").join(labels, "doc_id"))
+    model = train(docs, tables.read(spark, folder, "labels").where(~tables.held_out()))
     scored = with_quality(docs.select("doc_id", tables.held_out().alias("held_out"), "text"), model)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= threshold).cast("int").alias("predicted"))

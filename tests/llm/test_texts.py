@@ -88,7 +88,8 @@ def test_quality_of_held_out_texts(spark):
 
 def test_quality_of_odd_rows(spark):
     odd = spark.createDataFrame([(1, None, None, None, "x"), (2, "", None, None, "x")], DOCS)
-    assert nbsvm.train(odd.withColumn("quality", F.lit(1))) is None
+    assert nbsvm.train(odd, odd.select("doc_id", F.lit(1).alias("quality"))) is None
+    assert nbsvm.train(odd, odd.select("doc_id", (F.col("doc_id") % 2).alias("quality"))) is None
     assert {r["score"] for r in nbsvm.with_quality(odd, None).collect()} == {0.5}
     model = nbsvm.NaiveBayesSvm(np.ones(nbsvm.BUCKETS), 0.0)
     assert len({r["score"] for r in nbsvm.with_quality(odd, model).collect()}) == 1
