@@ -27,7 +27,7 @@ MIN_DEPTH = 3
 MAX_DEPTH = VALUES // TREES
 #: Documents compared with each other at most; more crowded regions are cut by a longer prefix.
 REGION = 128
-#: Most similar documents that each document proposes in each tree.
+#: Most similar documents outside of its own tight group that each document proposes in each tree.
 PARTNERS = 4
 #: How far an estimated similarity may lie below the threshold (over three standard errors).
 SLACK = 0.12
@@ -99,17 +99,41 @@ def _prefix_runs(shared: np.ndarray, low: int, high: int, depth: int) -> Iterato
             yield from ((s, min(s + REGION, b)) for s in range(a, b, REGION // 2))
 
 
-def propose(values: np.ndarray, ids: np.ndarray, least: float) -> np.ndarray:
-    """Pairs of row ids among sorted signatures: each row with its most similar partners in its region."""
+def _spanning_tree(alike: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The most similar links that hold all rows together: each row as it is reached, from which one, and how alike."""
+    n = len(alike)
+    left, nearest, source = np.ones(n, bool), alike[0].copy(), np.zeros(n, int)
+    order, weight = np.zeros(n, int), np.zeros(n, int)
+    left[0] = False
+    for step in range(1, n):
+        row = int(np.where(left, nearest, -1).argmax())
+        order[step], weight[step], left[row] = row, nearest[row], False
+        closer = left & (alike[row] > nearest)
+        nearest[closer], source[closer] = alike[row][closer], row
+    return order, source[order], weight
+
+
+def propose(values: np.ndarray, ids: np.ndarray, similarity: float) -> np.ndarray:
+    """Pairs of row ids among sorted signatures that may reach the ``similarity``.
+
+    In each region a spanning tree links the rows.  Its links that are certain by their estimate form tight groups,
+    within which the tree is enough; each row also proposes its most similar partners outside its group.
+    """
+    least, certain = (similarity - SLACK) * VALUES, (similarity + SLACK) * VALUES
     shared = np.zeros(len(values), int)
     shared[1:] = np.cumprod(values[1:, :MAX_DEPTH] == values[:-1, :MAX_DEPTH], axis=1).sum(axis=1)
     pairs = [np.zeros((0, 2), np.int64)]
     for a, b in _prefix_runs(shared, 0, len(values), MIN_DEPTH):
         part, own = values[a:b], ids[a:b]
         alike = np.stack([np.count_nonzero(part == row, axis=1) for row in part]).astype(np.int16)
-        np.fill_diagonal(alike, 0)
-        top = np.argsort(-alike, axis=1, kind="stable")[:, :PARTNERS]
-        row, rank = np.nonzero(np.take_along_axis(alike, top, axis=1) >= least * VALUES)
+        order, source, weight = _spanning_tree(alike)
+        held = weight >= least
+        pairs.append(np.column_stack([own[order[held]], own[source[held]]]))
+        group = np.zeros(b - a, int)
+        group[order] = np.cumsum(weight < certain)
+        outside = np.where(group[:, None] == group, 0, alike)
+        top = np.argsort(-outside, axis=1, kind="stable")[:, :PARTNERS]
+        row, rank = np.nonzero(np.take_along_axis(outside, top, axis=1) >= least)
         pairs.append(np.column_stack([own[row], own[top[row, rank]]]))
     return np.unique(np.sort(np.concatenate(pairs), axis=1), axis=0)
 
@@ -132,7 +156,7 @@ def candidates(distinct: DataFrame, similarity: float) -> DataFrame:
             before = batch.iloc[-REGION:]
             for _, rows in batch.groupby("tree"):
                 values = np.frombuffer(b"".join(rows["values"]), np.uint8).reshape(-1, VALUES)
-                yield pd.DataFrame(propose(values, rows["id"].to_numpy(), similarity - SLACK), columns=["a", "b"])
+                yield pd.DataFrame(propose(values, rows["id"].to_numpy(), similarity), columns=["a", "b"])
 
     return rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(search, "a long, b long").distinct()
 

@@ -1,3 +1,4 @@
+import itertools
 import os
 import random
 import re
@@ -102,13 +103,15 @@ def linked_by_force(texts, size, percent):
         words = (text or "").lower().split()
         n = min(size, len(words))
         sets[i] = {tuple(words[j : j + n]) for j in range(len(words) - n + 1)} if n else set()
+    links = []
+    for a, b in itertools.combinations(texts, 2):
+        common = len(sets[a] & sets[b])
+        if common and 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common):
+            links.append((a, b))
     component = {i: i for i in texts}
     for _ in texts:
-        for a in texts:
-            for b in texts:
-                common, union = len(sets[a] & sets[b]), len(sets[a] | sets[b])
-                if common and 100 * common >= percent * union:
-                    component[a] = component[b] = min(component[a], component[b])
+        for a, b in links:
+            component[a] = component[b] = min(component[a], component[b])
     return component
 
 
@@ -129,6 +132,25 @@ def test_near_duplicates_equal_comparison_of_all_pairs(spark):
         assert all(r["kept"] == (r["component_id"] == i) for i, r in got.items())
 
 
+def test_near_duplicates_link_tight_groups_to_each_other(spark):
+    rng = random.Random(6)
+    texts = []
+    for family in range(20):  # made-up versions of one text, each with copies that differ in one word
+        words = [f"w{rng.randint(0, 99999)}" for _ in range(400)]
+        for group in range(2):
+            version = list(words)
+            version[100 * group : 100 * group + 18] = [f"g{group}x{i}" for i in range(18)]
+            for copy in range(8):
+                own = list(version)
+                own[350 + copy] = f"c{group}x{copy}"
+                texts.append(" ".join(own))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    wanted = linked_by_force(dict(enumerate(texts)), 2, 80)
+    assert len(set(wanted.values())) == 20
+    got = near_duplicates.near_duplicates(docs, 2).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == wanted
+
+
 def test_near_duplicates_of_odd_rows(spark):
     docs = spark.createDataFrame([(None, "a b c", None, None, ""), (7, "a b c", None, None, ""), (7, "a b c", None, None, "")], DOCS)
     got = near_duplicates.near_duplicates(docs).collect()
