@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -46,17 +48,19 @@ def seller_monthly_activity(items: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def approx_top_sellers(items: DataFrame, threshold: float = 0.01, max_tracked: int = 10000) -> DataFrame:
+def approx_top_sellers(items: DataFrame, threshold: float = 0.01) -> DataFrame:
     """Sellers holding at least ``threshold`` of item lines, from a one-pass frequent-items sketch.
 
     ``approx_top_k`` keeps a fixed-size, mergeable frequent-items sketch per
     task, so a seller holding a large share of lines never concentrates in
     one task and the sketch does not grow with the data.  Candidates are cut
     at three quarters of the threshold, which keeps every seller above it
-    and none below half of it, given the sketch's error bound.
+    and none below half of it: the sketch tracks enough items that its error
+    stays below a quarter of the threshold.
     """
     lines = distinct_rows(items).where(F.col("seller_id").isNotNull())
     k = max(1, int(2 / threshold))
+    max_tracked = max(10_000, math.ceil(12 / threshold))
     sketch = lines.agg(
         F.count(F.lit(1)).alias("n"),
         F.expr(f"approx_top_k(seller_id, {k}, {max_tracked})").alias("top"),

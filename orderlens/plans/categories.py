@@ -115,33 +115,29 @@ def frequent_category_sets(orders: DataFrame, items: DataFrame, products: DataFr
 
 
 def product_copurchase_pairs(orders: DataFrame, items: DataFrame, min_orders: int = 3) -> DataFrame:
-    """Product pairs bought together in at least ``min_orders`` orders, with support and confidence."""
-    baskets = (
-        items.where(F.col("product_id").isNotNull())
-        .select("order_id", "product_id")
+    """Product pairs bought together in at least ``min_orders`` orders, with support and confidence.
+
+    Products in fewer orders cannot be in such a pair and leave before the orders' pairs are counted.
+    """
+    lines = (
+        items.where(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
         .join(orders.select("order_id").distinct(), "order_id", "left_semi")
-        .groupBy("order_id")
-        .agg(F.array_distinct(F.collect_list("product_id")).alias("items"))
-        .cache()
+        .checkpoint()  # counted three times
     )
-    n = baskets.count()
-    sets = frequent_itemsets(baskets, "items", min_orders).cache()
-    singles = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("p"), F.col("freq").alias("n_p"))
-    pairs = sets.where(F.size("items") == 2).select(
-        F.array_min("items").alias("product_a"), F.array_max("items").alias("product_b"),
-        F.col("freq").alias("n_orders"),
-    )
-    out = (
-        pairs.join(singles.withColumnsRenamed({"p": "product_a", "n_p": "n_a"}), "product_a")
-        .join(singles.withColumnsRenamed({"p": "product_b", "n_p": "n_b"}), "product_b")
+    n = float(lines.select("order_id").distinct().count())
+    products = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_orders)
+    frequent = lines.join(products, "product_id", "left_semi")
+    a, b = (frequent.withColumnRenamed("product_id", f"product_{side}") for side in "ab")
+    pairs = a.join(b, "order_id").where("product_a < product_b").groupBy("product_a", "product_b").agg(
+        F.count(F.lit(1)).alias("n_orders")).where(F.col("n_orders") >= min_orders)
+    return (
+        pairs.join(products.toDF("product_a", "n_a"), "product_a").join(products.toDF("product_b", "n_b"), "product_b")
         .select(
-            "product_a", "product_b", F.col("n_orders").cast("long"),
-            (F.col("n_orders") / F.lit(float(n))).alias("support"),
+            "product_a", "product_b", "n_orders", (F.col("n_orders") / F.lit(n)).alias("support"),
             (F.col("n_orders") / F.col("n_a")).alias("confidence_ab"),
             (F.col("n_orders") / F.col("n_b")).alias("confidence_ba"),
         )
     )
-    return out
 
 
 def run_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:

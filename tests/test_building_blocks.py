@@ -2,7 +2,8 @@ import datetime as dt
 
 from orderlens.functions.dates import standardize_dates
 from orderlens.operators.versions import dedupe_records
-from orderlens.plans import pipelines, summary
+from orderlens.plans import categories, models, pipelines, summary
+from orderlens.sources import csv
 
 
 def test_dedupe_records(spark):
@@ -40,3 +41,39 @@ def test_period_rate_and_filters(spark):
         "order_delivered_customer_date timestamp_ntz, order_estimated_delivery_date timestamp_ntz",
     )
     assert summary.filter_late_delivery(late).count() == 1
+
+
+def test_product_pairs_of_large_baskets(spark):
+    # Made-up orders: three share the same 40 products, a fourth holds two of them and a rare one.
+    rows = [(f"o{o}", f"p{p:02}") for o in range(3) for p in range(40)] + [("o3", "p00"), ("o3", "p01"), ("o3", "rare")]
+    items = spark.createDataFrame(rows + rows[:5], "order_id string, product_id string")
+    orders = spark.createDataFrame([(f"o{o}",) for o in range(4)], "order_id string")
+    got = {(r["product_a"], r["product_b"]): r for r in categories.product_copurchase_pairs(orders, items).collect()}
+    assert len(got) == 40 * 39 // 2
+    assert got["p00", "p01"]["n_orders"] == 4 and got["p00", "p02"]["n_orders"] == 3
+    assert got["p00", "p02"]["confidence_ab"] == 0.75 and got["p00", "p02"]["support"] == 0.75
+
+
+def test_plain_csv_is_read_by_several_tasks(spark, scratch):
+    # Made-up rows in one file that is larger than a split.
+    rows = spark.range(20_000).selectExpr("id", "concat('name, ', id) AS name")
+    csv.write_single_csv(rows, f"{scratch}/rows")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        read = csv.read_csv(spark, f"{scratch}/rows", rows.schema, line_breaks=False)
+        assert read.rdd.getNumPartitions() > 1
+        assert read.exceptAll(rows).count() == 0 and read.count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_backlog_is_a_share_of_recent_orders(spark):
+    day = dt.datetime(2018, 1, 1)
+    # Made-up orders of one day: delivered after 2 days, after 10 days, and never.
+    rows = [("SP", day, day + dt.timedelta(2), 0, 2), ("SP", day, day + dt.timedelta(10), 0, 10), ("SP", day, None, None, None)]
+    orders = spark.createDataFrame(
+        rows, "state string, order_purchase_timestamp timestamp_ntz, order_delivered_customer_date timestamp_ntz, "
+              "late long, days long")
+    got = {r["day"].isoformat(): r["backlog"] for r in models._day_context(orders).where("state = 'SP'").collect()}
+    assert got["2018-01-08"] == 2 / 3 and got["2018-01-12"] == 1 / 3 and got["2018-01-23"] is None
