@@ -87,7 +87,8 @@ def character_evidence(grams: DataFrame) -> DataFrame:
 def calibrated_threshold(scored: DataFrame) -> float:
     """The score that best separates the known ``verdict`` values, both weighing the same; 0 if one is missing.
 
-    It lies in the middle between the lowest score above it and the next one below.  Scores are counted in steps of 0.01 between -5 and 5, so the search handles about a thousand rows.
+    It lies in the middle between the lowest score above it and the next one below.  Scores are counted in steps
+    of 0.01 between -5 and 5, so the search handles about a thousand rows.
     """
     step = F.round(F.greatest(F.least("score", F.lit(5.0)), F.lit(-5.0)), 2)
     steps = scored.where(F.col("verdict").isNotNull()).groupBy(step.alias("step")).agg(
