@@ -165,8 +165,8 @@ def confirmed(pairs: DataFrame, docs: DataFrame, size: int, similarity: float) -
     """The ``pairs`` whose full shingle sets reach the Jaccard ``similarity``."""
     def whole(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield pd.Series([s.view(np.int64) for i in range(0, len(batch), 256)
-                             for s in shingle_sets(list(batch.iloc[i : i + 256]), size)])
+            for i in range(0, len(batch), 256):  # sets are larger than texts, so few leave at a time
+                yield pd.Series([s.view(np.int64) for s in shingle_sets(list(batch.iloc[i : i + 256]), size)])
 
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = docs.join(ids, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text"))
