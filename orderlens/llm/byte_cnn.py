@@ -166,7 +166,8 @@ def identify(docs: DataFrame, model: ByteConvNet | None, text: str = "text",
                 scores.append(min(1.0, float(p.max())))
             yield pd.DataFrame({"lang": langs, "score": scores})
 
-    network = F.pandas_udf(predict, "lang string, score double")
+    # Otherwise Spark copies the call into filters on the result, and each text passes through the network twice.
+    network = F.pandas_udf(predict, "lang string, score double").asNondeterministic()
     lettered = F.when(F.col(text).rlike(r"\p{L}"), F.col(text))
     return docs.withColumn(result, network(lettered)).withColumns(
         {lang_col: F.col(f"{result}.lang"), score_col: F.col(f"{result}.score")}).drop(result)

@@ -79,6 +79,13 @@ def test_language_of_odd_rows(spark):
     assert {r["lang_pred"] for r in byte_cnn.identify(odd, None).collect()} == {"und"}
 
 
+def test_texts_pass_the_network_once_when_filtered_by_language(spark):
+    docs = spark.createDataFrame([(1, "the dog", None, None, "x")], DOCS)
+    kept = byte_cnn.identify(docs, byte_cnn.ByteConvNet(["de", "en"]), score_col="sure").where("lang_pred <> 'und' AND sure > 0")
+    assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert kept.count() == 1
+
+
 def test_quality_of_held_out_texts(spark):
     labels = spark.read.parquet(sf_dir("sf0.1") + "/labels.parquet")
     rows = nbsvm.run_quality_scores(spark, sf_dir("sf0.1")).join(labels, "doc_id").where("held_out").toPandas()
