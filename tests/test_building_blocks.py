@@ -3,7 +3,7 @@ import datetime as dt
 from orderlens.functions.dates import standardize_dates
 from orderlens.operators.versions import dedupe_records
 from orderlens.plans import categories, models, pipelines, summary
-from orderlens.sources import csv
+from orderlens.sources import catalog, csv
 
 
 def test_dedupe_records(spark):
@@ -77,3 +77,13 @@ def test_backlog_is_a_share_of_recent_orders(spark):
               "late long, days long")
     got = {r["day"].isoformat(): r["backlog"] for r in models._day_context(orders).where("state = 'SP'").collect()}
     assert got["2018-01-08"] == 2 / 3 and got["2018-01-12"] == 1 / 3 and got["2018-01-23"] is None
+
+
+def test_run_sql_over_named_tables(spark):
+    # Made-up orders and items; one order has no item.
+    orders = spark.createDataFrame([("a", "SP"), ("b", "RJ"), ("c", "SP")], "order_id string, state string")
+    items = spark.createDataFrame([("a", 10.0), ("a", 5.0), ("b", 2.0)], "order_id string, price double")
+    got = catalog.run_sql(spark, {"some_orders": orders, "some_items": items}, """
+        SELECT state, sum(price) AS revenue FROM some_orders LEFT JOIN some_items USING (order_id)
+        GROUP BY state ORDER BY state""")
+    assert [tuple(r) for r in got.collect()] == [("RJ", 2.0), ("SP", 15.0)]
