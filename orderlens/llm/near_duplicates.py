@@ -27,8 +27,6 @@ MIN_DEPTH = 3
 MAX_DEPTH = VALUES // TREES
 #: Documents compared with each other at most; more crowded regions are cut by a longer prefix.
 REGION = 128
-#: Most similar documents outside of its own tight group that each document proposes in each tree.
-PARTNERS = 4
 #: How far an estimated similarity may lie below the threshold (over three standard errors).
 SLACK = 0.12
 
@@ -116,8 +114,8 @@ def _spanning_tree(alike: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarra
 def propose(values: np.ndarray, ids: np.ndarray, similarity: float) -> np.ndarray:
     """Pairs of row ids among sorted signatures that may reach the ``similarity``.
 
-    In each region a spanning tree links the rows.  Its links that are certain by their estimate form tight groups,
-    within which the tree is enough; each row also proposes its most similar partners outside its group.
+    Links that are certain by their estimate form tight groups, within which a spanning tree is enough.  Between
+    different tight groups of a region every pair that may reach the similarity is proposed.
     """
     least, certain = (similarity - SLACK) * VALUES, (similarity + SLACK) * VALUES
     shared = np.zeros(len(values), int)
@@ -127,14 +125,12 @@ def propose(values: np.ndarray, ids: np.ndarray, similarity: float) -> np.ndarra
         part, own = values[a:b], ids[a:b]
         alike = np.stack([np.count_nonzero(part == row, axis=1) for row in part]).astype(np.int16)
         order, source, weight = _spanning_tree(alike)
-        held = weight >= least
-        pairs.append(np.column_stack([own[order[held]], own[source[held]]]))
+        tight = weight >= certain
+        pairs.append(np.column_stack([own[order[tight]], own[source[tight]]]))
         group = np.zeros(b - a, int)
-        group[order] = np.cumsum(weight < certain)
-        outside = np.where(group[:, None] == group, 0, alike)
-        top = np.argsort(-outside, axis=1, kind="stable")[:, :PARTNERS]
-        row, rank = np.nonzero(np.take_along_axis(outside, top, axis=1) >= least)
-        pairs.append(np.column_stack([own[row], own[top[row, rank]]]))
+        group[order] = np.cumsum(~tight)
+        one, other = np.nonzero(np.triu((alike >= least) & (group[:, None] != group)))
+        pairs.append(np.column_stack([own[one], own[other]]))
     return np.unique(np.sort(np.concatenate(pairs), axis=1), axis=0)
 
 

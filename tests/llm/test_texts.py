@@ -158,6 +158,19 @@ def test_near_duplicates_link_tight_groups_to_each_other(spark):
     assert {r["doc_id"]: r["component_id"] for r in got} == wanted
 
 
+def test_every_possible_link_between_tight_groups_is_proposed():
+    rng = np.random.default_rng(8)
+    base = rng.integers(0, 256, near_duplicates.VALUES, dtype=np.uint8)
+    values = np.tile(base, (40, 1))  # made-up signatures, most of them about as far from each other as a link may be
+    changed = rng.random(values.shape) < 0.11
+    changed[:, : near_duplicates.MAX_DEPTH] = False
+    values[changed] = rng.integers(0, 256, changed.sum(), dtype=np.uint8)
+    alike = (values[:, None] == values).mean(axis=2)
+    wanted = {(a, b) for a, b in itertools.combinations(range(40), 2) if 0.7 < alike[a, b] < 0.9}
+    assert len(wanted) > 600
+    assert wanted <= set(map(tuple, near_duplicates.propose(values, np.arange(40), 0.8).tolist()))
+
+
 def test_near_duplicates_of_odd_rows(spark):
     docs = spark.createDataFrame([(None, "a b c", None, None, ""), (7, "a b c", None, None, ""), (7, "a b c", None, None, "")], DOCS)
     got = near_duplicates.near_duplicates(docs).collect()
