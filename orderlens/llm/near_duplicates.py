@@ -1,10 +1,10 @@
 """Near-duplicate documents with a MinHash LSH forest.
 
 A document is its set of word shingles and has a MinHash signature.  The
-signatures are sorted in several orders ("trees").  Documents that share a long
-prefix in some order are candidates: regions start at a common prefix of
-MIN_DEPTH values and are cut by longer prefixes where they are crowded.  Candidate links are
-confirmed on the full shingle sets, and linked documents form components.
+signatures are read in several orders ("trees").  Documents that share a prefix
+of MIN_DEPTH values in some order form a region and are compared with each other,
+those of a crowded region block by block.  Candidate links are confirmed on the
+full shingle sets, and linked documents form components.
 """
 
 from __future__ import annotations
@@ -24,9 +24,9 @@ VALUES = 128
 #: Sort orders of the forest; each starts at another value of the signature.
 TREES = 16
 MIN_DEPTH = 3
-MAX_DEPTH = VALUES // TREES
-#: Documents compared with each other at most; more crowded regions are cut by a longer prefix.
-REGION = 128
+#: Documents that one task compares with each other; more crowded regions are dealt into blocks of half as many,
+#: and every two blocks meet.
+REGION = 1024
 #: How far an estimated similarity may lie below the threshold (over three standard errors).
 SLACK = 0.12
 
@@ -83,18 +83,12 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", made(F.coalesce("text", F.lit(""))).alias("s")).select("doc_id", "s.*")
 
 
-def _prefix_runs(shared: np.ndarray, low: int, high: int, depth: int) -> Iterator[tuple[int, int]]:
-    """Ranges of sorted rows that agree on ``depth`` values, crowded ones cut by more values or, at last, in pieces."""
-    cuts = np.concatenate([[low], low + 1 + np.flatnonzero(shared[low + 1 : high] < depth), [high]])
-    sizes = np.diff(cuts)
-    for i in np.flatnonzero(sizes > 1):
-        a, b = int(cuts[i]), int(cuts[i + 1])
-        if b - a <= REGION:
-            yield a, b
-        elif depth < MAX_DEPTH:
-            yield from _prefix_runs(shared, a, b, depth + 1)
-        else:
-            yield from ((s, min(s + REGION, b)) for s in range(a, b, REGION // 2))
+def _agreement(part: np.ndarray) -> np.ndarray:
+    """On how many values each two signatures agree."""
+    alike = np.zeros((len(part), len(part)), np.uint8)
+    for column in np.ascontiguousarray(part.T):
+        alike += (column[:, None] == column).view(np.uint8)
+    return alike.astype(np.int16)
 
 
 def _spanning_tree(alike: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -112,49 +106,69 @@ def _spanning_tree(alike: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
 
 def propose(values: np.ndarray, ids: np.ndarray, similarity: float) -> np.ndarray:
-    """Pairs of row ids among sorted signatures that may reach the ``similarity``.
+    """Pairs of row ids of one region, given its signatures, that may reach the ``similarity``.
 
     Links that are certain by their estimate form tight groups, within which a spanning tree is enough.  Between
-    different tight groups of a region every pair that may reach the similarity is proposed.
+    different tight groups every pair that may reach the similarity is proposed.
     """
     least, certain = (similarity - SLACK) * VALUES, (similarity + SLACK) * VALUES
-    shared = np.zeros(len(values), int)
-    shared[1:] = np.cumprod(values[1:, :MAX_DEPTH] == values[:-1, :MAX_DEPTH], axis=1).sum(axis=1)
-    pairs = [np.zeros((0, 2), np.int64)]
-    for a, b in _prefix_runs(shared, 0, len(values), MIN_DEPTH):
-        part, own = values[a:b], ids[a:b]
-        alike = np.stack([np.count_nonzero(part == row, axis=1) for row in part]).astype(np.int16)
-        order, source, weight = _spanning_tree(alike)
-        tight = weight >= certain
-        pairs.append(np.column_stack([own[order[tight]], own[source[tight]]]))
-        group = np.zeros(b - a, int)
-        group[order] = np.cumsum(~tight)
-        one, other = np.nonzero(np.triu((alike >= least) & (group[:, None] != group)))
-        pairs.append(np.column_stack([own[one], own[other]]))
-    return np.unique(np.sort(np.concatenate(pairs), axis=1), axis=0)
+    if len(values) == 2:
+        return ids[None, :][: int(np.count_nonzero(values[0] == values[1]) >= least)]
+    alike = _agreement(values)
+    possible = np.triu(alike >= least, 1)
+    if not possible.any():
+        return np.zeros((0, 2), np.int64)
+    order, source, weight = _spanning_tree(alike)
+    tight = weight >= certain
+    group = np.zeros(len(values), int)
+    group[order] = np.cumsum(~tight)
+    one, other = np.nonzero(possible & (group[:, None] != group))
+    return np.concatenate([
+        np.column_stack([ids[order[tight]], ids[source[tight]]]), np.column_stack([ids[one], ids[other]])])
 
 
 def candidates(distinct: DataFrame, similarity: float) -> DataFrame:
     """Candidate pairs (a, b), a < b, of ``distinct`` (id, signature)."""
     step = VALUES // TREES
-    turned = F.transform(
-        F.sequence(F.lit(0), F.lit(TREES - 1)),
-        lambda t: F.struct(t.alias("tree"), F.concat(
-            F.substr("signature", t * step + 1), F.substr("signature", F.lit(1), t * step)).alias("values")))
-    rows = distinct.select("id", F.explode(turned).alias("t")).select("id", "t.tree", "t.values")
-    order = ["tree", "values", "id"]
+    prefixes = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.xxhash64(
+        t, F.substr("signature", t * step + 1, F.lit(MIN_DEPTH))))
+    rows = distinct.select("id", "signature", F.explode(prefixes).alias("prefix"))
+    # At most one prefix for REGION / TREES documents, so the table is small enough to broadcast.
+    crowded = tables.stored(
+        rows.groupBy("prefix").agg(F.count("*").alias("rows")).where(F.col("rows") > REGION)
+        .select("prefix", F.ceil(2 * F.col("rows") / REGION).alias("blocks")))
+    block = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: other != block)
+    meetings = F.transform(others, lambda other: F.xxhash64("prefix", F.least(block, other), F.greatest(block, other)))
+    regions = F.when(F.col("blocks").isNull(), F.array("prefix")).otherwise(meetings)
+    dealt = rows.join(F.broadcast(crowded), "prefix", "left").select("id", "signature", F.explode(regions).alias("region"))
+
+    def pairs_of(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        region, ids = rows["region"].to_numpy(), rows["id"].to_numpy()
+        values = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(-1, VALUES)
+        cuts = np.concatenate([[0], 1 + np.flatnonzero(region[1:] != region[:-1]), [len(region)]])
+        found, size = [np.zeros((0, 2), np.int64)], 0
+        for i in np.flatnonzero(np.diff(cuts) > 1):
+            found.append(propose(values[cuts[i] : cuts[i + 1]], ids[cuts[i] : cuts[i + 1]], similarity))
+            size += len(found[-1])
+            if size > 500_000:
+                yield pd.DataFrame(np.sort(np.concatenate(found), axis=1), columns=["a", "b"])
+                found, size = found[:1], 0
+        yield pd.DataFrame(np.unique(np.sort(np.concatenate(found), axis=1), axis=0), columns=["a", "b"])
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        before = None
+        kept = None
         for batch in batches:
-            if before is not None:  # a region may span two batches
-                batch = pd.concat([before, batch])
-            before = batch.iloc[-REGION:]
-            for _, rows in batch.groupby("tree"):
-                values = np.frombuffer(b"".join(rows["values"]), np.uint8).reshape(-1, VALUES)
-                yield pd.DataFrame(propose(values, rows["id"].to_numpy(), similarity), columns=["a", "b"])
-
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(search, "a long, b long").distinct()
+            if kept is not None:  # a region may span batches
+                batch = pd.concat([kept, batch])
+            if len(batch):
+                last = int(np.searchsorted(batch["region"].to_numpy(), batch["region"].iloc[-1]))
+                yield from pairs_of(batch.iloc[:last])
+                kept = batch.iloc[last:]
+        if kept is not None:
+            yield from pairs_of(kept)
+
+    return dealt.repartition("region").sortWithinPartitions("region").mapInPandas(search, "a long, b long").distinct()
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, size: int, similarity: float) -> DataFrame:

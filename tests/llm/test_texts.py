@@ -163,7 +163,7 @@ def test_every_possible_link_between_tight_groups_is_proposed():
     base = rng.integers(0, 256, near_duplicates.VALUES, dtype=np.uint8)
     values = np.tile(base, (40, 1))  # made-up signatures, most of them about as far from each other as a link may be
     changed = rng.random(values.shape) < 0.11
-    changed[:, : near_duplicates.MAX_DEPTH] = False
+    changed[:, :8] = False
     values[changed] = rng.integers(0, 256, changed.sum(), dtype=np.uint8)
     alike = (values[:, None] == values).mean(axis=2)
     wanted = {(a, b) for a, b in itertools.combinations(range(40), 2) if 0.7 < alike[a, b] < 0.9}
@@ -171,6 +171,24 @@ def test_every_possible_link_between_tight_groups_is_proposed():
     assert wanted <= set(map(tuple, near_duplicates.propose(values, np.arange(40), 0.8).tolist()))
 
 
+def test_near_duplicates_in_a_crowded_family_equal_comparison_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "REGION", 128)  # the family then takes several blocks
+    rng = random.Random(9)
+    base, texts = [f"w{i}" for i in range(300)], {}
+    for version in range(200):  # made-up versions of one text, each with a relative that is like no other version
+        own = list(base)
+        at = rng.randrange(0, 120)
+        own[at : at + 12] = [f"v{version}x{i}" for i in range(12)]
+        texts[version] = " ".join(own)
+        at = rng.randrange(140, 260)
+        own[at : at + 30] = [f"r{version}x{i}" for i in range(30)]
+        texts[200 + version] = " ".join(own)
+    wanted = linked_by_force(texts, 2, 80)
+    assert set(wanted.values()) == {0}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(docs, 2).collect()} == wanted
+
+
 def test_near_duplicates_of_odd_rows(spark):
     docs = spark.createDataFrame([(None, "a b c", None, None, ""), (7, "a b c", None, None, ""), (7, "a b c", None, None, "")], DOCS)
     got = near_duplicates.near_duplicates(docs).collect()
