@@ -28,8 +28,8 @@ BLOCKS = frozenset(
     "thead title tr".split())
 #: Containers that never belong to an article.
 ASIDES = frozenset("aside button dialog footer form head label menu nav search select textarea".split())
-#: Words in a class, id or role that mark a container as no part of an article.
-ASIDE_WORDS = frozenset(
+#: Classes, ids and roles that mark a container as no part of an article.
+ASIDE_NAMES = frozenset(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice notices popup promo "
     "promoted related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
@@ -54,8 +54,24 @@ def _marker(tag: str, attributes: str) -> str:
 
 
 def is_aside(marker: str) -> bool:
+    """Whether an element's tag or one of its whole names marks it as no part of an article."""
     tag, *names = marker.split(".")
-    return tag in ASIDES or any(not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", n)) for n in names)
+    return tag in ASIDES or (tag not in ("body", *ARTICLES) and not ASIDE_NAMES.isdisjoint(names))
+
+
+def _lengths(found: list[Block]) -> dict[str, int]:
+    """The length of the text in each container, and under '' that of all text."""
+    lengths = {"": 0}
+    for path, text in found:
+        for marker in {"", *path}:
+            lengths[marker] = lengths.get(marker, 0) + len(text)
+    return lengths
+
+
+def _asides(found: list[Block]) -> set[str]:
+    """The page's asides; a name does not count on a container that holds most of the text."""
+    lengths = _lengths(found)
+    return {m for m, n in lengths.items() if is_aside(m) and (m.split(".")[0] in ASIDES or 2 * n <= lengths[""])}
 
 
 def blocks(page: str | None) -> tuple[list[Block], dict[str, int]]:
@@ -99,10 +115,11 @@ def blocks(page: str | None) -> tuple[list[Block], dict[str, int]]:
 def _slots(page: str | None) -> list[tuple[str, int, float, int]]:
     """Per marker: its count, its share of the page's text outside of asides, and a checksum of its text."""
     found, counts = blocks(page)
+    asides = _asides(found)
     texts: dict[str, list[str]] = {m: [] for m in counts}
     total = 0
     for path, text in found:
-        if not any(map(is_aside, path)):
+        if asides.isdisjoint(path):
             total += len(text)
         for marker in set(path):
             texts[marker].append(text)
@@ -118,7 +135,8 @@ def main_text(page: str | None, slot: str | None, fixed: list[str] | None) -> st
     Blocks are joined by line breaks in page order.  A ``header`` belongs to the article it stands in.
     """
     found, counts = blocks(page)
-    inside = next((m for m in counts if m.split(".")[0] in ARTICLES and not is_aside(m)), None)
+    asides = _asides(found)
+    inside = next((m for m in counts if m.split(".")[0] in ARTICLES and m not in asides), None)
     slot = inside or (slot if slot in counts else None)
     skipped = set(fixed or ()) - {slot}
 
@@ -126,7 +144,7 @@ def main_text(page: str | None, slot: str | None, fixed: list[str] | None) -> st
         if slot and slot not in path:
             return False
         own = path[path.index(slot) + 1 :] if slot else path
-        return not any(is_aside(m) or m in skipped or (m.startswith("header") and not slot) for m in own)
+        return not any(m in asides or m in skipped or (m.startswith("header") and not slot) for m in own)
 
     return "\n".join(text for path, text in found if belongs(path))
 

@@ -33,6 +33,16 @@ def test_main_text_without_article_elements(spark):
     assert page_templates.with_main_text(pages.limit(0)).count() == 0
 
 
+def test_names_of_containers_that_hold_the_text_do_not_drop_it():
+    text = "A long story that goes on. " * 9
+    for page in ('<article class="post comments-open"><p>{}</p></article>', '<body class="sidebar"><p>{}</p></body>',
+                 '<main class="widget"><div class="social-history">{}</div></main>', '<div class="banner">{}</div>'):
+        page = page.format(text) + '<div class="comments">nice!</div>'  # made-up page
+        assert page_templates.main_text(page, None, None) == text.strip()
+    page = '<article><div class="article-header">By A</div><div class="share">Send</div>Story</article>'
+    assert page_templates.main_text(page, None, None) == "By A\nStory"
+
+
 def test_url_parts_and_rules(spark):
     urls = {"http://A.example.ORG/es/x?q": ("a.example.org", "/es/x", "example.org/es/", "block"),
             "x://example.org/en/12#f": ("example.org", "/en/12", "example.org/en/1", "block"),
