@@ -35,6 +35,8 @@ ASIDE_NAMES = frozenset(
     "promoted related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 #: Containers that hold an article by their meaning.
 ARTICLES = ("article", "main")
+#: Least share of the pages' text that the main slot holds.
+MAIN_SHARE = 0.6
 
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -112,8 +114,11 @@ def blocks(page: str | None) -> tuple[list[Block], dict[str, int]]:
     return found, counts
 
 
-def _slots(page: str | None) -> list[tuple[str, int, float, int]]:
-    """Per marker: its count, its share of the page's text outside of asides, and a checksum of its text."""
+def _slots(page: str | None) -> list[tuple[str, int, float, int, int]]:
+    """Per marker: its count, its share of the page's text outside of asides, and a checksum of its text.
+
+    Each also has the checksum of the page's main part, the smallest container that holds most of that text.
+    """
     found, counts = blocks(page)
     asides = _asides(found)
     texts: dict[str, list[str]] = {m: [] for m in counts}
@@ -123,22 +128,25 @@ def _slots(page: str | None) -> list[tuple[str, int, float, int]]:
             total += len(text)
         for marker in set(path):
             texts[marker].append(text)
-    return [
-        (m, n, 0.0 if is_aside(m) else min(1.0, sum(map(len, texts[m])) / max(1, total)), zlib.crc32("\n".join(texts[m]).encode("utf-8", "replace")))
-        for m, n in counts.items()
-    ] + [("", 1, 1.0, 0)]
+    shares = {m: 0.0 if is_aside(m) else min(1.0, sum(map(len, texts[m])) / max(1, total)) for m in counts}
+    sums = {m: zlib.crc32("\n".join(texts[m]).encode("utf-8", "replace")) for m in counts}
+    main = min((m for m in counts if shares[m] >= MAIN_SHARE), key=shares.__getitem__, default=None)
+    main_sum = sums[main] if main else zlib.crc32("\n".join(t for _, t in found).encode("utf-8", "replace"))
+    return [(m, n, shares[m], sums[m], main_sum) for m, n in counts.items()] + [("", 1, 1.0, 0, main_sum)]
 
 
 def main_text(page: str | None, slot: str | None, fixed: list[str] | None) -> str:
     """The text inside ``slot`` (the whole page if it is absent) without asides and ``fixed`` containers.
 
+    A fixed container that holds most of the slot's text stays.
     Blocks are joined by line breaks in page order.  A ``header`` belongs to the article it stands in.
     """
     found, counts = blocks(page)
     asides = _asides(found)
     inside = next((m for m in counts if m.split(".")[0] in ARTICLES and m not in asides), None)
     slot = inside or (slot if slot in counts else None)
-    skipped = set(fixed or ()) - {slot}
+    lengths = _lengths([(path, text) for path, text in found if not slot or slot in path])
+    skipped = {m for m in fixed or () if m != slot and 2 * lengths.get(m, 0) <= lengths[""]}
 
     def belongs(path: tuple[str, ...]) -> bool:
         if slot and slot not in path:
@@ -161,16 +169,16 @@ def templates(pages: DataFrame, min_pages: int = 5) -> DataFrame:
     ``pages`` has host, page_id and html.  A class of markers is valid when it has at least two members,
     each once a page, and stands on half of the host's pages.  The main slot is the
     smallest one that holds most of the pages' text.  A container is fixed when its text is the same on
-    all of at least ``min_pages`` pages.
+    all of at least ``min_pages`` pages while their main parts differ.
     """
-    slots = F.udf(_slots, "array<struct<marker:string,n:int,share:double,text:long>>", useArrow=True)
+    slots = F.udf(_slots, "array<struct<marker:string,n:int,share:double,text:long,main:long>>", useArrow=True)
     seen = pages.select("host", "page_id", F.explode(slots("html")).alias("s")).select("host", "page_id", "s.*")
     markers = seen.groupBy("host", "marker").agg(
         F.count("*").alias("pages"),
         F.bit_xor(F.xxhash64("page_id", "n")).alias("occurrence"),
         F.max("n").alias("most"),
         F.avg("share").alias("share"),
-        (F.min("text") == F.max("text")).alias("same"),
+        ((F.min("text") == F.max("text")) & (F.min("main") != F.max("main"))).alias("same"),
     )
     sizes = markers.where("marker = ''").select("host", F.col("pages").alias("host_pages"))
     classes = (
@@ -182,7 +190,7 @@ def templates(pages: DataFrame, min_pages: int = 5) -> DataFrame:
     )
     members = classes.select("host", "pages", F.explode("members").alias("m")).select("host", "pages", "m.*")
     return members.where("marker <> ''").groupBy("host").agg(
-        F.min_by("marker", F.when(F.col("share") >= 0.6, F.col("share"))).alias("slot"),
+        F.min_by("marker", F.when(F.col("share") >= MAIN_SHARE, F.col("share"))).alias("slot"),
         F.collect_set(F.when(F.col("same") & (F.col("pages") >= min_pages), F.col("marker"))).alias("fixed"),
     )
 

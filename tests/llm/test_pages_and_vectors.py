@@ -43,6 +43,15 @@ def test_names_of_containers_that_hold_the_text_do_not_drop_it():
     assert page_templates.main_text(page, None, None) == "By A\nStory"
 
 
+def test_copies_of_one_article_keep_their_text(spark):
+    # Made-up copies of one page, of which only the date outside of the article differs.
+    page = '<body><div class="date">{}</div><article><div class="a">One half.</div><div class="b">The other.</div></article></body>'
+    rows = [(i, "https://a.example/x", page.format(i)) for i in range(6)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["text"] for r in page_templates.with_main_text(pages).collect()}
+    assert got == {"One half.\nThe other."}
+
+
 def test_url_parts_and_rules(spark):
     urls = {"http://A.example.ORG/es/x?q": ("a.example.org", "/es/x", "example.org/es/", "block"),
             "x://example.org/en/12#f": ("example.org", "/en/12", "example.org/en/1", "block"),
