@@ -135,24 +135,26 @@ def _slots(page: str | None) -> list[tuple[str, int, float, int, int]]:
     return [(m, n, shares[m], sums[m], main_sum) for m, n in counts.items()] + [("", 1, 1.0, 0, main_sum)]
 
 
-def main_text(page: str | None, slot: str | None, fixed: list[str] | None) -> str:
-    """The text inside ``slot`` (the whole page if it is absent) without asides and ``fixed`` containers.
+def main_text(page: str | None, slot: str | None, fixed: list[str] | None, templated: bool | None = False) -> str:
+    """The text inside ``slot`` without asides and ``fixed`` containers.
 
-    A fixed container that holds most of the slot's text stays.
+    Unless the slot is ``templated``, found on enough pages, the page's article elements go before it.  Without
+    either, the whole page counts.  A fixed container that holds most of the slot's text stays.
     Blocks are joined by line breaks in page order.  A ``header`` belongs to the article it stands in.
     """
     found, counts = blocks(page)
     asides = _asides(found)
-    inside = next((m for m in counts if m.split(".")[0] in ARTICLES and m not in asides), None)
-    slot = inside or (slot if slot in counts else None)
-    lengths = _lengths([(path, text) for path, text in found if not slot or slot in path])
-    skipped = {m for m in fixed or () if m != slot and 2 * lengths.get(m, 0) <= lengths[""]}
+    slots = {m for m in counts if m.split(".")[0] in ARTICLES and m not in asides}
+    if slot in counts and (templated or not slots):
+        slots = {slot}
+    lengths = _lengths([(path, text) for path, text in found if not slots or not slots.isdisjoint(path)])
+    skipped = asides | {m for m in fixed or () if 2 * lengths.get(m, 0) <= lengths[""]}
 
     def belongs(path: tuple[str, ...]) -> bool:
-        if slot and slot not in path:
+        start = next((i + 1 for i, m in enumerate(path) if m in slots), 0)
+        if slots and not start:
             return False
-        own = path[path.index(slot) + 1 :] if slot else path
-        return not any(m in asides or m in skipped or (m.startswith("header") and not slot) for m in own)
+        return not any(m in skipped or (m.startswith("header") and not slots) for m in path[start:])
 
     return "\n".join(text for path, text in found if belongs(path))
 
@@ -164,7 +166,7 @@ def host_of(url: str | Column) -> Column:
 
 
 def templates(pages: DataFrame, min_pages: int = 5) -> DataFrame:
-    """Per host its main slot and its fixed containers (host, slot, fixed).
+    """Per host its main slot, its fixed containers and whether it has ``min_pages`` pages (host, slot, fixed, templated).
 
     ``pages`` has host, page_id and html.  A class of markers is valid when it has at least two members,
     each once a page, and stands on half of the host's pages.  The main slot is the
@@ -188,10 +190,12 @@ def templates(pages: DataFrame, min_pages: int = 5) -> DataFrame:
         .join(sizes, "host")
         .where((F.size("members") > 1) & (2 * F.col("pages") >= F.col("host_pages")))
     )
-    members = classes.select("host", "pages", F.explode("members").alias("m")).select("host", "pages", "m.*")
+    members = classes.select("host", "pages", "host_pages", F.explode("members").alias("m")).select(
+        "host", "pages", "host_pages", "m.*")
     return members.where("marker <> ''").groupBy("host").agg(
         F.min_by("marker", F.when(F.col("share") >= MAIN_SHARE, F.col("share"))).alias("slot"),
         F.collect_set(F.when(F.col("same") & (F.col("pages") >= min_pages), F.col("marker"))).alias("fixed"),
+        (F.max("host_pages") >= min_pages).alias("templated"),
     )
 
 
@@ -200,11 +204,11 @@ def with_main_text(pages: DataFrame, text_col: str = "text") -> DataFrame:
     host = tables.free_name(pages, "_host")
     keyed = pages.withColumn(host, host_of("url"))
     found = templates(keyed.select(F.col(host).alias("host"), "page_id", "html"))
-    found = found.select(F.col("host").alias(host), F.struct("slot", "fixed").alias(host + "t"))
+    found = found.select(F.col("host").alias(host), F.struct("slot", "fixed", "templated").alias(host + "t"))
     extract = F.udf(main_text, "string", useArrow=True)
     return (
         keyed.join(found, host, "left")
-        .withColumn(text_col, extract("html", F.col(f"{host}t.slot"), F.col(f"{host}t.fixed")))
+        .withColumn(text_col, extract("html", *[F.col(f"{host}t.{c}") for c in ("slot", "fixed", "templated")]))
         .drop(host, host + "t")
     )
 

@@ -52,6 +52,24 @@ def test_copies_of_one_article_keep_their_text(spark):
     assert got == {"One half.\nThe other."}
 
 
+def test_all_articles_of_a_page_are_kept(spark):
+    # Made-up pages with two articles of different classes; one host has a template, the other a single page.
+    page = '<body><div class="all"><article class="a">First {0}</article><article class="b">Other {0}</article></div></body>'
+    rows = [(i, "https://a.example/x", page.format(i)) for i in range(6)] + [(6, "https://b.example", page.format(6))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in page_templates.with_main_text(pages).collect()}
+    assert got == {i: f"First {i}\nOther {i}" for i in range(7)}
+
+
+def test_the_template_goes_before_the_article_element(spark):
+    # Made-up pages whose only article element is a teaser next to the text.
+    page = '<body><article class="teaser">See {0}</article><div class="text">A long story, number {0}, goes on.</div></body>'
+    rows = [(i, "https://a.example/x", page.format(i)) for i in range(6)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in page_templates.with_main_text(pages).collect()}
+    assert got == {i: f"A long story, number {i}, goes on." for i in range(6)}
+
+
 def test_url_parts_and_rules(spark):
     urls = {"http://A.example.ORG/es/x?q": ("a.example.org", "/es/x", "example.org/es/", "block"),
             "x://example.org/en/12#f": ("example.org", "/en/12", "example.org/en/1", "block"),
