@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm import tables
-from orderlens.llm.vector_cells import best, is_finite, sample_vectors, search_cells
+from orderlens.llm.vector_cells import best, distinct_vectors, is_finite, sample_vectors, search_cells
 
 #: Vectors that the centroids are fitted to; a bounded sample at any input size.
 SAMPLE = 20_000
@@ -68,16 +68,16 @@ def scan(points: np.ndarray, query: np.ndarray, k: int) -> np.ndarray:
     return alive
 
 
-def _nearest_in_list(k: int):
+def _nearest_in_list(rows: int):
     def search(candidates: np.ndarray, queries: np.ndarray, least: np.ndarray):
         points, asked = _unit(candidates), _unit(queries)
         turn = rotation(points.shape[1])
         turned, turned_queries = points @ turn, asked @ turn
         places, hits, scores = [], [], []
         for i, query in enumerate(turned_queries):
-            alive = scan(turned, query, k + 1)  # one more, as a query may meet itself
+            alive = scan(turned, query, rows)
             cosine = points[alive] @ asked[i]
-            top = np.lexsort((alive, -cosine))[: k + 1]
+            top = np.lexsort((alive, -cosine))[:rows]
             places.append(np.full(len(top), i))
             hits.append(alive[top])
             scores.append(cosine[top])
@@ -92,7 +92,8 @@ def nearest_cosines(vectors: DataFrame, queries: DataFrame, k: int = 5, probes:
     Both inputs have vec_id and vector, without zero vectors.  Every vector is indexed; a query scans the
     ``probes`` lists nearest to it, and more while these hold no more than 4 * k vectors.
     """
-    vectors = tables.stored(vectors)
+    vectors, repeats = distinct_vectors(vectors)
+    queries = queries.select("vec_id", "vector").distinct()
     sample = sample_vectors(vectors, SAMPLE)
     if not len(sample):
         return best(vectors.select(F.col("vec_id").alias("query_id"), "vec_id", F.lit(0.0).alias("score")), k)
@@ -112,13 +113,14 @@ def nearest_cosines(vectors: DataFrame, queries: DataFrame, k: int = 5, probes:
         for batch in batches:
             order = np.argsort(-(_unit(np.stack(batch)) @ centroids.T), axis=1, kind="stable")
             before = np.cumsum(rows[order], axis=1) - rows[order]
-            wanted = (np.arange(len(rows)) < probes) | (before <= 4 * k)
+            wanted = (np.arange(len(rows)) < probes) | (before <= 4 * k * repeats)
             yield pd.Series([o[w].astype(np.int32) for o, w in zip(order, wanted)], dtype=object)
 
     visits = queries.select(
         F.explode(F.pandas_udf(probed, "array<int>")("vector")).alias("cell"),
         F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), F.lit(0.0).alias("least"))
-    return best(search_cells(index, sizes, visits, queries.count(), _nearest_in_list(k), "double"), k)
+    search = _nearest_in_list((k + 1) * repeats)  # one more id, as a query may meet itself
+    return best(search_cells(index, sizes, visits, queries.count(), search, "double"), k)
 
 
 def run_nearest_cosines(spark: SparkSession, folder: str) -> DataFrame:

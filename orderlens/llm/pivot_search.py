@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm import tables
-from orderlens.llm.vector_cells import best, is_finite, sample_vectors, search_cells
+from orderlens.llm.vector_cells import best, distinct_vectors, is_finite, sample_vectors, search_cells
 
 PIVOTS = 48
 RINGS = 24
@@ -38,10 +38,10 @@ def _distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(0, squares - 2 * points @ pivots.T))
 
 
-def _top_products(k: int):
+def _top_products(rows: int):
     def search(candidates: np.ndarray, queries: np.ndarray, least: np.ndarray):
         scores = queries.astype(float) @ candidates.astype(float).T
-        keep = min(k + 1, scores.shape[1])  # one more, as a query may meet itself
+        keep = min(rows, scores.shape[1])
         # Exact integers in doubles: a small step per place sends ties to the smaller id.
         kth = -np.partition(-scores, keep - 1, axis=1)[:, keep - 1]
         query, hit = np.nonzero(scores >= np.maximum(kth, least)[:, None])
@@ -59,7 +59,9 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Data
 
     Both inputs have vec_id and vector, an array of whole numbers; a query never finds its own id.
     """
-    vectors, queries = tables.stored(vectors), tables.stored(queries)
+    vectors, repeats = distinct_vectors(vectors)
+    queries = tables.stored(queries.select("vec_id", "vector").distinct())
+    wanted = (k + 1) * repeats  # one more id, as a query may meet itself
     square = vectors.agg(F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))).collect()[0][0]
     if square is None:
         return best(vectors.select(F.col("vec_id").alias("query_id"), "vec_id", F.lit(0).cast("long").alias("score")), k)
@@ -105,7 +107,7 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Data
 
     def visit(asking: DataFrame) -> DataFrame:
         visits = asking.select(F.explode("cells").alias("cell"), "query_id", "query", "least")
-        return search_cells(index, rings, visits, count, _top_products(k), "long")
+        return search_cells(index, rings, visits, count, _top_products(wanted), "long")
 
     count = queries.count()
     asked = queries.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"))

@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.llm import tables
+
 #: About how many vectors, and how many queries, meet in one task.
 PART_ROWS = 4096
 CHUNK_QUERIES = 2048
@@ -28,6 +30,16 @@ def is_finite(vector: str) -> Column:
     return F.coalesce(finite & (F.size(vector) > 0), F.lit(False))
 
 
+def distinct_vectors(vectors: DataFrame) -> tuple[DataFrame, int]:
+    """The distinct rows of ``vectors`` (vec_id, vector), and how many of them the most frequent id has.
+
+    Among that many times n best rows there are always the n best ids.
+    """
+    merged = tables.stored(vectors.groupBy("vec_id").agg(F.collect_set("vector").alias("vectors")))
+    most = merged.agg(F.max(F.size("vectors"))).collect()[0][0] or 1
+    return merged.select("vec_id", F.explode("vectors").alias("vector")), most
+
+
 def sample_vectors(vectors: DataFrame, rows: int) -> np.ndarray:
     """At most ``rows`` vectors, those with the smallest hashes of their ids."""
     picked = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(rows).select("vector").toPandas()

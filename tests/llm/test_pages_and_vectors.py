@@ -126,6 +126,15 @@ def test_nearest_cosines_reach_most_neighbours(spark):
     assert all(abs(score - unit[q] @ unit[i]) < 1e-12 for (q, i), score in got.items())
 
 
+def test_searches_of_repeated_rows_find_all_neighbours(spark):
+    made = np.floor(20 * vectors(np.random.default_rng(7), 300)).astype(int)
+    made[::3] *= 9  # the vector that repeats has the largest products with itself
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(made)] * 2, "vec_id long, vector array<long>")
+    for search in (pivot_search.largest_products, adaptive_search.nearest_cosines):
+        got = search(rows, rows.where("vec_id % 60 = 0")).collect()
+        assert len(got) == 25 and all(r["vec_id"] % 3 == 0 for r in got)
+
+
 def test_searches_of_odd_vectors(spark, scratch):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [0.5, 1.0]), (50, [1.0, 0.5]), (50, [1.0, 0.5]), (1, None), (2, []), (3, [nan, 1.0]), (4, [inf, 1.0]),
