@@ -91,6 +91,13 @@ CATEGORY_NAMES = _struct(
     ("product_category_name_english", STRING),
 )
 
+GEOLOCATION = _struct(
+    ("geolocation_id", T.LongType()),
+    ("geolocation_zip_code_prefix", INT),
+    ("geolocation_lat", T.DoubleType()),
+    ("geolocation_lng", T.DoubleType()),
+)
+
 RAW_TABLES: dict[str, T.StructType] = {
     "shop_orders": SHOP_ORDERS,
     "order_items": ORDER_ITEMS,
@@ -100,6 +107,7 @@ RAW_TABLES: dict[str, T.StructType] = {
     "products": PRODUCTS,
     "sellers": SELLERS,
     "category_names": CATEGORY_NAMES,
+    "geolocation": GEOLOCATION,
 }
 
 ORDER_FACTS = T.StructType(

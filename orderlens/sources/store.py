@@ -8,30 +8,34 @@ applying the same updates again, or in any split, gives the same table.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.operators.versions import latest_per_key
+from orderlens.workspace import path_exists
 
 
 class LatestStore:
     """Latest row per ``key`` (by ``version``) at ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str, version: str):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str | Sequence[str],
+                 version: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.key = key
         self.version = version
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        try:
-            stored = self.spark.read.schema(self.schema).parquet(self.path)
-        except AnalysisException:
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The current rows; with ``among``, only those whose value in its one column occurs there."""
+        if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], self.schema)
+        stored = self.spark.read.schema(self.schema).parquet(self.path)
+        if among is not None:
+            stored = stored.join(among, among.columns, "left_semi")
         return latest_per_key(stored, self.key, self.version)
 
     def merge(self, updates: DataFrame) -> None:
@@ -53,11 +57,9 @@ class Progress:
         self.path = path.rstrip("/")
 
     def last(self):
-        try:
-            row = self.spark.read.parquet(self.path).agg(F.max("mark")).collect()[0]
-        except AnalysisException:
+        if not path_exists(self.spark, self.path):
             return None
-        return row[0]
+        return self.spark.read.schema("mark timestamp_ntz").parquet(self.path).agg(F.max("mark")).collect()[0][0]
 
     def record(self, mark) -> None:
         self.spark.createDataFrame([(mark,)], "mark timestamp_ntz").write.mode("append").parquet(self.path)

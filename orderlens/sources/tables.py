@@ -21,7 +21,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class RawTables:
-    """The eight raw marketplace tables as lazy DataFrames."""
+    """The nine raw marketplace tables as lazy DataFrames."""
 
     shop_orders: DataFrame
     order_items: DataFrame
@@ -31,6 +31,7 @@ class RawTables:
     products: DataFrame
     sellers: DataFrame
     category_names: DataFrame
+    geolocation: DataFrame
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "RawTables":

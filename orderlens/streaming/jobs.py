@@ -108,7 +108,7 @@ def stream_monthly_late_rate(spark: SparkSession, source: str, log: str, checkpo
         folder = f"{log.rstrip('/')}/batch={batch_id:012d}"
         if not path_exists(spark, f"{folder}/_SUCCESS"):
             fresh = latest_per_key(df, "order_id", "extracted_at").checkpoint(eager=True)
-            stored = store.read().join(fresh.select("order_id"), "order_id", "left_semi")
+            stored = store.read(among=fresh.select("order_id"))
             old = stored.select([F.col(c).alias(f"old_{c}") for c in stored.columns])
             paired = fresh.join(old, fresh["order_id"] == old["old_order_id"], "left")
             newer = paired.where(F.col("old_extracted_at").isNull() | (F.col("extracted_at") > F.col("old_extracted_at")))

@@ -12,7 +12,7 @@ import pandas as pd
 
 TABLES = [
     "shop_orders", "order_items", "order_payments", "order_reviews",
-    "customers", "products", "sellers", "category_names",
+    "customers", "products", "sellers", "category_names", "geolocation",
 ]
 
 
