@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from orderlens.sources.csv import csv_reader
+from orderlens.workspace import path_exists
+
 # Files a full refresh expects in the landing folder.
 EXPECTED_FILES = [
     "shop_orders.csv", "order_items.csv", "order_payments.csv", "order_reviews.csv", "customers.csv",
@@ -52,8 +55,13 @@ class LandingIncomplete(RuntimeError):
     """Raised when an expected raw file is missing or holds no records."""
 
 
-def require_landed(audit: DataFrame) -> None:
-    """Raises ``LandingIncomplete`` naming the files that failed the audit."""
-    failed = [r["file_name"] for r in audit.where(~F.col("passed")).collect()]
+def require_landed(spark: SparkSession, path: str, expected: Sequence[str] = tuple(EXPECTED_FILES)) -> None:
+    """Raises ``LandingIncomplete`` naming the files that are missing or hold no record.
+
+    Looks for a first record only; no file is read to its end.
+    """
+    files = {name: f"{path.rstrip('/')}/{name}" for name in expected}
+    failed = [name for name, file in files.items() if not path_exists(spark, file)
+              or csv_reader(spark).option("multiLine", False).load(file).isEmpty()]
     if failed:
         raise LandingIncomplete(f"missing or empty raw files: {', '.join(sorted(failed))}")
