@@ -48,6 +48,36 @@ def smallest_k_per_group(df: DataFrame, group: str, score: str, k: str) -> DataF
     return below.unionByName(ranked).drop("_bucket", "_edge", "_need")
 
 
+def group_percentiles(df: DataFrame, group: str, value: str, probs: Sequence[float], accuracy: int = 10_000) -> DataFrame:
+    """Per ``group`` (NULL is one) the exact percentiles of ``value`` as array ``percentiles``, interpolated linearly.
+
+    A bounded summary of each group brackets every percentile within some 1/``accuracy`` of the rows.  The rows
+    below a bracket are counted, and only those inside it are ranked together; groups of up to three times
+    ``accuracy`` rows are ranked whole.  NULL values are ignored, and a group without other values is left out.
+    ``df`` is read twice.
+    """
+    rows = df.where(F.col(value).isNotNull()).select(F.struct(group).alias("key"), F.col(value).cast("double").alias("v"))
+    edges = [min(max(q + side * 2 / accuracy, 0.0), 1.0) for q in probs for side in (-1, 1)]
+    summary = rows.groupBy("key").agg(F.count("*").alias("n"), F.percentile_approx("v", edges, accuracy).alias("edges"))
+    whole = F.col("n") <= 3 * accuracy
+    brackets = F.array(*[
+        F.struct(F.lit(i).alias("i"), (F.lit(float(q)) * (F.col("n") - 1)).alias("place"),
+                 F.when(~whole, F.col("edges")[2 * i]).alias("low"), F.when(~whole, F.col("edges")[2 * i + 1]).alias("high"))
+        for i, q in enumerate(probs)])
+    near = rows.join(summary.select("key", brackets.alias("brackets")), "key").select("key", "v", F.inline("brackets"))
+    # All rows below a bracket become one row without a value.
+    counts = near.where("high IS NULL OR v <= high").groupBy(
+        "key", "i", "place", F.when(F.col("low").isNull() | (F.col("v") >= F.col("low")), F.col("v")).alias("v"),
+    ).agg(F.count("*").alias("rows"))
+    upto = Window.partitionBy("key", "i").orderBy(F.asc_nulls_first("v")).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.withColumn("upto", F.sum("rows").over(upto))
+    found = ranked.groupBy("key", "i", "place").agg(*[
+        F.min(F.when(F.col("upto") > end("place"), F.col("v"))).alias(name) for name, end in (("one", F.floor), ("other", F.ceil))])
+    between = F.col("one") + (F.col("other") - F.col("one")) * (F.col("place") - F.floor("place"))
+    ordered = F.array_sort(F.collect_list(F.struct("i", between.alias("p"))))
+    return found.groupBy("key").agg(ordered.alias("found")).select(f"key.{group}", F.col("found.p").alias("percentiles"))
+
+
 def lower_quantiles(df: DataFrame, col: str, probs: Sequence[float], rel_error: float = 1e-4) -> list:
     """Per ``q``: the smallest value whose share of rows at or below it reaches ``q``.
 

@@ -40,9 +40,13 @@ def current_orders(shop_orders: DataFrame, *columns: str) -> DataFrame:
     return latest_per_key(shop_orders, "order_id", "extracted_at")
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Exact copies collapsed (partial aggregation before the shuffle)."""
-    return df.distinct()
+def distinct_rows(df: DataFrame, *columns: str) -> DataFrame:
+    """Exact copies collapsed (partial aggregation before the shuffle).
+
+    Name the ``columns`` that the caller uses, the rows' key among them, so that only those are read and
+    shuffled; where rows with equal keys are copies, the same rows remain.
+    """
+    return (df.select(*columns) if columns else df).distinct()
 
 
 def dedupe_records(df: DataFrame, keys: Sequence[str] | None = None,

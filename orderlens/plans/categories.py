@@ -10,12 +10,13 @@ from orderlens.functions.dates import late_by_day, month_index_of_period, period
 from orderlens.functions.numbers import safe_ratio
 from orderlens.functions.text import category_or_unknown
 from orderlens.operators.itemsets import frequent_itemsets, min_count_for_share
+from orderlens.operators.selection import group_percentiles
 from orderlens.operators.versions import current_orders, distinct_rows
 from orderlens.sources.tables import RawTables
 
 
 def _categorised_items(items: DataFrame, products: DataFrame) -> DataFrame:
-    return distinct_rows(items).join(
+    return distinct_rows(items, "order_id", "order_item_id", "product_id", "price").join(
         products.select("product_id", category_or_unknown().alias("category")), "product_id", "inner"
     )
 
@@ -37,16 +38,16 @@ def category_revenue_distribution(items: DataFrame, products: DataFrame) -> Data
     The share's denominator is a window over the per-category aggregate,
     which has one row per category, not per item.
     """
-    agg = _categorised_items(items, products).groupBy("category").agg(
+    lines = _categorised_items(items, products).select("category", "price").checkpoint()  # read three times
+    agg = lines.groupBy("category").agg(
         F.count(F.lit(1)).alias("n_items"),
         F.sum("price").cast(schemas.TOTAL).alias("revenue"),
-        F.percentile(F.col("price").cast("double"), [0.25, 0.5, 0.75]).alias("_q"),
-    )
+    ).join(group_percentiles(lines, "category", "price", [0.25, 0.5, 0.75]), "category", "left")
     total = F.sum("revenue").over(Window.partitionBy())
     return agg.select(
         "category", "n_items", "revenue",
         (F.col("revenue").cast("double") / total.cast("double")).alias("revenue_share"),
-        F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"),
+        *[F.col("percentiles")[i].alias(name) for i, name in enumerate(("p25", "p50", "p75"))],
     )
 
 

@@ -26,7 +26,7 @@ def order_totals(lines: DataFrame, payments: DataFrame, reviews: DataFrame) -> l
     Each is a separate aggregate keyed by ``order_id``; left-joining them to
     orders that are already partitioned by ``order_id`` adds no shuffle.
     """
-    pay = distinct_rows(payments).groupBy("order_id").agg(F.sum("payment_value").alias("order_payment_total"))
+    pay = distinct_rows(payments, "order_id", "payment_sequential", "payment_value").groupBy("order_id").agg(F.sum("payment_value").alias("order_payment_total"))
     rev = (
         distinct_rows(reviews.select("review_id", "order_id", "review_score"))
         .where(F.col("review_score").between(1, 5))
@@ -45,13 +45,13 @@ def enriched_orders(t: RawTables) -> DataFrame:
     orders and lines meet on ``order_id``.
     """
     cust = distinct_rows(t.customers.select("customer_id", "customer_unique_id", "customer_state"))
-    orders = current_orders(t.shop_orders).select(
+    orders = current_orders(t.shop_orders, "customer_id", "order_status", "order_purchase_timestamp",
+                            "order_delivered_customer_date", "order_estimated_delivery_date").select(
         "order_id", "customer_id", clean_label("order_status").alias("order_status"), "order_purchase_timestamp",
         "order_delivered_customer_date", "order_estimated_delivery_date",
     ).join(cust, "customer_id", "left")
-    lines = distinct_rows(t.order_items).select(
-        "order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value"
-    )
+    lines = distinct_rows(
+        t.order_items, "order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
     named = t.products.select("product_id", "product_category_name").join(
         t.category_names, "product_category_name", "left"
     )

@@ -9,6 +9,7 @@ from orderlens import schemas
 from orderlens.functions.dates import hours_between
 from orderlens.functions.numbers import safe_ratio
 from orderlens.functions.text import clean_label
+from orderlens.operators.selection import group_percentiles
 from orderlens.operators.versions import current_orders, distinct_rows
 from orderlens.sources.tables import RawTables
 
@@ -16,7 +17,7 @@ from orderlens.sources.tables import RawTables
 def payment_breakdown(payments: DataFrame) -> DataFrame:
     """Per cleaned payment type: payments, orders, value and share of all value."""
     agg = (
-        distinct_rows(payments)
+        distinct_rows(payments, "order_id", "payment_sequential", "payment_type", "payment_value")
         .withColumn("payment_type", clean_label("payment_type"))
         .groupBy("payment_type")
         .agg(
@@ -46,21 +47,21 @@ def approval_lag_by_payment_type(orders: DataFrame, payments: DataFrame) -> Data
         "order_id", hours_between("order_purchase_timestamp", "order_approved_at").alias("hours")
     )
     types = payments.select("order_id", clean_label("payment_type").alias("payment_type")).distinct()
-    rows = approved.join(types, "order_id", "inner")
+    rows = approved.join(types, "order_id", "inner").select("payment_type", "hours").checkpoint()  # read three times
     return rows.groupBy("payment_type").agg(
         F.count(F.lit(1)).alias("n_orders"),
         F.avg("hours").alias("avg_hours"),
-        F.percentile("hours", 0.5).alias("p50_hours"),
-        F.percentile("hours", 0.9).alias("p90_hours"),
         F.avg((F.col("hours") > 24).cast("double")).alias("share_over_24h"),
-    )
+    ).join(group_percentiles(rows, "payment_type", "hours", [0.5, 0.9]), "payment_type").select(
+        "payment_type", "n_orders", "avg_hours", F.col("percentiles")[0].alias("p50_hours"),
+        F.col("percentiles")[1].alias("p90_hours"), "share_over_24h")
 
 
 def freight_ratio_by_state(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
     """Per customer state: items, price and freight totals, freight ratio, share of free freight."""
     cur = current_orders(orders, "customer_id").select("order_id", "customer_id")
     cust = distinct_rows(customers.select("customer_id", "customer_state"))
-    rows = distinct_rows(items).join(cur, "order_id", "inner").join(cust, "customer_id", "left")
+    rows = distinct_rows(items, "order_id", "order_item_id", "price", "freight_value").join(cur, "order_id", "inner").join(cust, "customer_id", "left")
     agg = rows.groupBy("customer_state").agg(
         F.count(F.lit(1)).alias("n_items"),
         F.sum("price").cast(schemas.TOTAL).alias("total_price"),
@@ -91,7 +92,7 @@ def lane_freight_per_kg(orders: DataFrame, items: DataFrame, products: DataFrame
         "product_id", F.coalesce("product_category_name", F.lit("unknown")).alias("category"), "product_weight_g"
     )
     lines = (
-        distinct_rows(items)
+        distinct_rows(items, "order_id", "order_item_id", "product_id", "seller_id", "freight_value")
         .join(prods.where(F.col("product_weight_g").isNotNull()), "product_id", "inner")
         .join(sellers.select("seller_id", "seller_state"), "seller_id", "inner")
         .join(cur, "order_id", "inner")
@@ -110,10 +111,10 @@ def lane_freight_per_kg(orders: DataFrame, items: DataFrame, products: DataFrame
 
 def payment_reconciliation(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
     """Current orders whose paid total differs from items plus freight, or with NULL payments."""
-    it = distinct_rows(items).groupBy("order_id").agg(
+    it = distinct_rows(items, "order_id", "order_item_id", "price", "freight_value").groupBy("order_id").agg(
         F.sum(F.col("price") + F.col("freight_value")).alias("items_total")
     )
-    pay = distinct_rows(payments).groupBy("order_id").agg(
+    pay = distinct_rows(payments, "order_id", "payment_sequential", "payment_value").groupBy("order_id").agg(
         F.sum("payment_value").alias("paid_total"),
         F.sum(F.col("payment_value").isNull().cast("long")).alias("n_null_payments"),
     )

@@ -104,7 +104,8 @@ def status_anomalies(orders: DataFrame, z: float = 3.0) -> DataFrame:
     on the month index), with at least 6 of them; the window runs over the
     monthly aggregate, two short series, not over orders.
     """
-    cur = current_orders(orders)
+    cur = current_orders(orders, "order_status", "order_purchase_timestamp", "order_delivered_carrier_date",
+                         "order_delivered_customer_date")
     status = clean_label("order_status")
     monthly = cur.groupBy(period("order_purchase_timestamp").alias("period")).agg(
         F.count(F.lit(1)).alias("n_orders"),

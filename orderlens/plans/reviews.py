@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import hours_between, period
+from orderlens.operators.selection import group_percentiles
 from orderlens.sources.tables import RawTables
 
 # Accepted answer-time forms, tried in this order against the whole trimmed text:
@@ -53,13 +54,14 @@ def standardize_review_dates(reviews: DataFrame) -> DataFrame:
 
 def review_response_times(reviews: DataFrame) -> DataFrame:
     """Per creation month: reviews, answered reviews, mean and median answer hours."""
-    s = standardize_review_dates(reviews)
-    return s.groupBy(period("review_creation_date").alias("period")).agg(
+    s = standardize_review_dates(reviews).select(
+        period("review_creation_date").alias("period"), "answer_hours").checkpoint()  # read three times
+    return s.groupBy("period").agg(
         F.count(F.lit(1)).alias("n_reviews"),
-        F.count("review_answer_at").alias("n_answered"),
+        F.count("answer_hours").alias("n_answered"),
         F.avg("answer_hours").alias("avg_hours"),
-        F.percentile("answer_hours", 0.5).alias("p50_hours"),
-    )
+    ).join(group_percentiles(s, "period", "answer_hours", [0.5]), "period", "left").select(
+        "period", "n_reviews", "n_answered", "avg_hours", F.col("percentiles")[0].alias("p50_hours"))
 
 
 def review_sentiment(reviews: DataFrame) -> DataFrame:

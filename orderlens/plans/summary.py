@@ -219,12 +219,13 @@ def monthly_revenue_trend(t: RawTables) -> DataFrame:
 def monthly_summary_by_order(t: RawTables) -> DataFrame:
     """True monthly figures: each current paid order and each distinct payment counted once."""
     pays = (
-        distinct_rows(t.order_payments)
+        distinct_rows(t.order_payments, "order_id", "payment_sequential", "payment_value")
         .where(F.col("payment_value").isNotNull())
         .groupBy("order_id")
         .agg(F.sum("payment_value").alias("paid"))
     )
-    orders = current_orders(t.shop_orders).join(pays, "order_id", "inner")
+    orders = current_orders(t.shop_orders, "order_purchase_timestamp", "order_delivered_customer_date",
+                            "order_estimated_delivery_date").join(pays, "order_id", "inner")
     d = F.to_date("order_purchase_timestamp")
     return (
         orders.groupBy(F.year(d).alias("order_year"), F.month(d).alias("order_month"))

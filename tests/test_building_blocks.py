@@ -1,8 +1,12 @@
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
 from orderlens.functions.dates import standardize_dates
+from orderlens.operators import selection
 from orderlens.operators.versions import dedupe_records
-from orderlens.plans import categories, models, pipelines, summary
+from orderlens.plans import categories, models, pipelines, quality, summary
 from orderlens.sources import catalog, csv
 
 
@@ -87,3 +91,38 @@ def test_run_sql_over_named_tables(spark):
         SELECT state, sum(price) AS revenue FROM some_orders LEFT JOIN some_items USING (order_id)
         GROUP BY state ORDER BY state""")
     assert [tuple(r) for r in got.collect()] == [("RJ", 2.0), ("SP", 15.0)]
+
+
+def test_group_percentiles_equal_sorting_the_group(spark):
+    # Made-up groups: one holds two thirds of all rows, many are tiny, one is NULL; values repeat or are missing.
+    rows = spark.range(60_000).selectExpr(
+        "CASE WHEN id % 3 > 0 THEN 'hot' WHEN id % 1000 = 0 THEN NULL ELSE concat('s', id % 5000) END AS part",
+        "CASE WHEN id % 11 = 0 THEN NULL WHEN id % 5 = 0 THEN 7.25 ELSE exp(pmod(hash(id), 1000) / 100) END AS size")
+    probs = [0.0, 0.25, 0.5, 0.9, 1.0]
+    expected = {r[0]: r[1] for r in rows.groupBy("part").agg(F.percentile("size", probs)).collect() if r[1]}
+    for accuracy in (20, 500, 10_000):
+        found = dict(selection.group_percentiles(rows, "part", "size", probs, accuracy).collect())
+        assert found.keys() == expected.keys()
+        assert all(found[k] == pytest.approx(expected[k], rel=1e-12) for k in found)
+
+
+def test_reports_are_in_chronological_order(spark):
+    # Made-up months, given in no order.
+    rows = [(2018, 2, 5), (2016, 12, 1), (2018, 10, 3), (2017, 1, 2)]
+    months = spark.createDataFrame(rows, "order_year int, order_month int, total_orders long").repartition(4).withColumns(
+        {"revenue": F.lit(1).cast("decimal(18,2)"), "late_shipments": F.lit(1).cast("long")})
+    assert [r[:2] for r in summary.sort_chronological(months).collect()] == [r[:2] for r in sorted(rows)]
+    assert [r["period"] for r in summary.monthly_report(months).collect()] == ["2016-12", "2017-01", "2018-02", "2018-10"]
+
+
+def test_exported_fields_are_all_quoted(spark, scratch):
+    rows = spark.createDataFrame([("a,b", 1, 2.5), ('say "x"', 2, 0.0)], "name string, n int, size double")  # made up
+    csv.export_result(rows.coalesce(1), f"{scratch}/out")
+    lines = [r[0] for r in spark.read.text(f"{scratch}/out").collect()]
+    assert lines == ['"name","n","size"', '"a,b","1","2.5"', '"say ""x""","2","0.0"']
+
+
+def test_projection_keeps_the_order_of_columns(spark):
+    rows = spark.createDataFrame([(1, 2, 3)], "a int, b int, c int")
+    assert quality.project_columns(rows, ["c", "a"]).first().asDict() == {"c": 3, "a": 1}
+    assert quality.project_columns(rows, ["c", "a"]).columns == ["c", "a"]

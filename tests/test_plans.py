@@ -59,3 +59,24 @@ def test_result_does_not_depend_on_partition_count(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a == b
+
+
+#: What each report needs of the tables whose rows have many columns.
+COLUMNS_READ = [
+    (enriched.run_enriched_orders, {"shop_orders": 7, "order_items": 6, "order_payments": 3}),
+    (customers.run_customer_ltv, {"shop_orders": 5, "order_payments": 3}),
+    (categories.run_top_categories, {"order_items": 4, "products": 2}),
+    (categories.run_category_monthly_revenue, {"shop_orders": 3, "order_items": 4}),
+    (quality.run_status_anomalies, {"shop_orders": 6}),
+    (summary.run_monthly_summary_by_order, {"shop_orders": 5, "order_payments": 3}),
+    (payments.run_payment_reconciliation, {"shop_orders": 3, "order_items": 4, "order_payments": 3}),
+]
+
+
+@pytest.mark.parametrize("fn,most", COLUMNS_READ, ids=[f.__name__ for f, _ in COLUMNS_READ])
+def test_reports_read_no_spare_columns(spark, fn, most):
+    plan = fn(spark, sf_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    scans = re.findall(r"FileScan parquet \[([^\]]*)\].*?/(\w+)\.parquet", plan)
+    assert most.keys() <= {table for _, table in scans}
+    for columns, table in scans:
+        assert columns.count(",") + 1 <= most.get(table, 99), (table, columns)
