@@ -1,20 +1,23 @@
 """Near-duplicate documents with a MinHash LSH forest.
 
-A document is its set of word shingles and has a MinHash signature.  The
-signatures are read in several orders ("trees").  Documents that share a prefix
-of MIN_DEPTH values in some order form a region and are compared with each other,
-those of a crowded region block by block.  Candidate links are confirmed on the
-full shingle sets, and linked documents form components.
+A document is its set of word shingles and has a MinHash signature.  The signatures are read in several orders, the
+trees of the forest.  Documents that begin alike in some tree, by MIN_DEPTH values, form a region, and within it those
+whose signatures may reach the similarity are compared on their full shingle sets.  Each task returns only the links
+that join its documents together, so the links grow with the documents and not with the pairs.
+
+Where a region is crowded, the forest goes deeper: neighbours with longer common prefixes are joined first.  Most of
+the region then hangs together, and only documents outside its largest component are compared with all others.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+import itertools
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm import tables
@@ -23,10 +26,14 @@ from orderlens.llm import tables
 VALUES = 128
 #: Sort orders of the forest; each starts at another value of the signature.
 TREES = 16
+STEP = VALUES // TREES
 MIN_DEPTH = 3
-#: Documents that one task compares with each other; more crowded regions are dealt into blocks of half as many,
-#: and every two blocks meet.
+#: Documents that are compared with each other at once; a region with more is crowded.
 REGION = 1024
+#: How many values neighbours in a crowded region have in common, and in how many trees such neighbours are joined.
+DEEP, DEEP_TREES = 8, 4
+#: Rows up to which a table about crowded regions is broadcast; a larger one is joined by shuffling.
+BROADCAST_ROWS = 200_000
 #: How far an estimated similarity may lie below the threshold (over three standard errors).
 SLACK = 0.12
 
@@ -69,7 +76,7 @@ def signature(shingles: np.ndarray) -> bytes:
 
 
 def sketches(docs: DataFrame, size: int) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text): n_shingles, set_key (null for an empty set) and signature."""
+    """Per row of ``docs`` (doc_id, text): text_hash, n_shingles, set_key (null for an empty set) and signature."""
     def sketch(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
@@ -80,7 +87,8 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
             yield pd.DataFrame(rows, columns=["n_shingles", "set_key", "signature"])
 
     made = F.pandas_udf(sketch, "n_shingles long, set_key binary, signature binary")
-    return docs.select("doc_id", made(F.coalesce("text", F.lit(""))).alias("s")).select("doc_id", "s.*")
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), made(F.coalesce("text", F.lit(""))).alias("s")).select(
+        "doc_id", "text_hash", "s.*")
 
 
 def _agreement(part: np.ndarray) -> np.ndarray:
@@ -88,104 +96,139 @@ def _agreement(part: np.ndarray) -> np.ndarray:
     alike = np.zeros((len(part), len(part)), np.uint8)
     for column in np.ascontiguousarray(part.T):
         alike += (column[:, None] == column).view(np.uint8)
-    return alike.astype(np.int16)
+    return alike
 
 
-def _spanning_tree(alike: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The most similar links that hold all rows together: each row as it is reached, from which one, and how alike."""
-    n = len(alike)
-    left, nearest, source = np.ones(n, bool), alike[0].copy(), np.zeros(n, int)
-    order, weight = np.zeros(n, int), np.zeros(n, int)
-    left[0] = False
-    for step in range(1, n):
-        row = int(np.where(left, nearest, -1).argmax())
-        order[step], weight[step], left[row] = row, nearest[row], False
-        closer = left & (alike[row] > nearest)
-        nearest[closer], source[closer] = alike[row][closer], row
-    return order, source[order], weight
+def partnered(values: np.ndarray, groups: np.ndarray, tree: int, similarity: float) -> np.ndarray:
+    """Which of the signatures of a region may reach the ``similarity`` with another one, of another group.
 
+    Pairs that also begin alike in a tree before ``tree`` are compared there.
+    """
+    possible = _agreement(values) >= (similarity - SLACK) * VALUES
+    possible &= groups[:, None] != groups
+    for earlier in range(tree):
+        begin = values[:, earlier * STEP : earlier * STEP + MIN_DEPTH].astype(np.int32) @ (1 << 8 * np.arange(MIN_DEPTH))
+        possible &= begin[:, None] != begin
+    return possible.any(axis=1)
 
-def propose(values: np.ndarray, ids: np.ndarray, similarity: float) -> np.ndarray:
-    """Pairs of row ids of one region, given its signatures, that may reach the ``similarity``.
 
-    Links that are certain by their estimate form tight groups, within which a spanning tree is enough.  Between
-    different tight groups every pair that may reach the similarity is proposed.
-    """
-    least, certain = (similarity - SLACK) * VALUES, (similarity + SLACK) * VALUES
-    if len(values) == 2:
-        return ids[None, :][: int(np.count_nonzero(values[0] == values[1]) >= least)]
-    alike = _agreement(values)
-    possible = np.triu(alike >= least, 1)
-    if not possible.any():
-        return np.zeros((0, 2), np.int64)
-    order, source, weight = _spanning_tree(alike)
-    tight = weight >= certain
-    group = np.zeros(len(values), int)
-    group[order] = np.cumsum(~tight)
-    one, other = np.nonzero(possible & (group[:, None] != group))
-    return np.concatenate([
-        np.column_stack([ids[order[tight]], ids[source[tight]]]), np.column_stack([ids[one], ids[other]])])
-
-
-def candidates(distinct: DataFrame, similarity: float) -> DataFrame:
-    """Candidate pairs (a, b), a < b, of ``distinct`` (id, signature)."""
-    step = VALUES // TREES
-    prefixes = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.xxhash64(
-        t, F.substr("signature", t * step + 1, F.lit(MIN_DEPTH))))
-    rows = distinct.select("id", "signature", F.explode(prefixes).alias("prefix"))
-    # At most one prefix for REGION / TREES documents, so the table is small enough to broadcast.
-    crowded = tables.stored(
-        rows.groupBy("prefix").agg(F.count("*").alias("rows")).where(F.col("rows") > REGION)
-        .select("prefix", F.ceil(2 * F.col("rows") / REGION).alias("blocks")))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: other != block)
-    meetings = F.transform(others, lambda other: F.xxhash64("prefix", F.least(block, other), F.greatest(block, other)))
-    regions = F.when(F.col("blocks").isNull(), F.array("prefix")).otherwise(meetings)
-    dealt = rows.join(F.broadcast(crowded), "prefix", "left").select("id", "signature", F.explode(regions).alias("region"))
-
-    def pairs_of(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        region, ids = rows["region"].to_numpy(), rows["id"].to_numpy()
-        values = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(-1, VALUES)
-        cuts = np.concatenate([[0], 1 + np.flatnonzero(region[1:] != region[:-1]), [len(region)]])
-        found, size = [np.zeros((0, 2), np.int64)], 0
-        for i in np.flatnonzero(np.diff(cuts) > 1):
-            found.append(propose(values[cuts[i] : cuts[i + 1]], ids[cuts[i] : cuts[i + 1]], similarity))
-            size += len(found[-1])
-            if size > 500_000:
-                yield pd.DataFrame(np.sort(np.concatenate(found), axis=1), columns=["a", "b"])
-                found, size = found[:1], 0
-        yield pd.DataFrame(np.unique(np.sort(np.concatenate(found), axis=1), axis=0), columns=["a", "b"])
+def joining_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links that join all sets which are linked, directly or over others; at most one fewer than there are sets.
 
+    Two sets are linked when their Jaccard similarity reaches ``percent``.  The common shingles of a set with all
+    others are counted at once, through a list of the sets that hold each shingle.
+    """
+    sizes = np.array([len(s) for s in sets])
+    shingle = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    holders = np.repeat(np.arange(len(sets)), sizes)[np.argsort(shingle, kind="stable")]
+    starts = np.concatenate([[0], np.cumsum(np.bincount(shingle))])
+    group, links = np.arange(len(sets)), []
+    for i, end in enumerate(np.cumsum(sizes)):
+        own = shingle[end - sizes[i] : end]
+        many = starts[own + 1] - starts[own]
+        places = np.repeat(starts[own] - np.cumsum(many) + many, many) + np.arange(many.sum())
+        common = np.bincount(holders[places], minlength=len(sets))
+        linked = np.flatnonzero(100 * common >= percent * (sizes + sizes[i] - common))
+        others, first = np.unique(group[linked], return_index=True)
+        links += [(i, int(linked[f])) for other, f in zip(others, first) if other != group[i]]
+        group[np.isin(group, others)] = group[i]
+    return links
+
+
+def _by_region(rows: DataFrame, judge: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """``judge`` applied to the rows of each region that has more than one."""
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept = None
-        for batch in batches:
-            if kept is not None:  # a region may span batches
-                batch = pd.concat([kept, batch])
-            if len(batch):
-                last = int(np.searchsorted(batch["region"].to_numpy(), batch["region"].iloc[-1]))
-                yield from pairs_of(batch.iloc[:last])
-                kept = batch.iloc[last:]
-        if kept is not None:
-            yield from pairs_of(kept)
+        kept: list[pd.DataFrame] = []  # the region that may go on in the next batch
+        for batch in itertools.chain(batches, [None]):
+            if batch is not None and (not len(batch) or kept and batch["region"].iloc[-1] == kept[0]["region"].iloc[0]):
+                kept += [batch] if len(batch) else []
+                continue
+            held = pd.concat([*kept, *([] if batch is None else [batch])]) if kept or batch is not None else None
+            if held is None:
+                return
+            region = held["region"].to_numpy()
+            cuts = np.concatenate([[0], 1 + np.flatnonzero(region[1:] != region[:-1]), [len(region)]])
+            last = len(cuts) - 1 if batch is None else len(cuts) - 2
+            found = [judge(held.iloc[cuts[i] : cuts[i + 1]]) for i in range(last) if cuts[i + 1] - cuts[i] > 1]
+            if found:
+                yield pd.concat(found)
+            kept = [held.iloc[cuts[last] :]]
+
+    return rows.repartition("region").sortWithinPartitions("region").mapInPandas(search, schema)
+
+
+def links_within(dealt: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
+    """Links (a, b) that join the similar documents of each region of ``dealt`` (region, tree, id, signature, group).
+
+    Documents of one ``group`` are known to be linked.  ``texts`` (id, text) are read for those documents only
+    whose signatures leave the question open.
+    """
+    percent = round(100 * similarity)
 
-    return dealt.repartition("region").sortWithinPartitions("region").mapInPandas(search, "a long, b long").distinct()
+    def ask(rows: pd.DataFrame) -> pd.DataFrame:
+        values = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(-1, VALUES)
+        return rows.loc[partnered(values, rows["group"].to_numpy(), int(rows["tree"].iloc[0]), similarity), ["region", "id"]]
 
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        links = joining_links(list(rows["set"]), percent)
+        return pd.DataFrame(rows["id"].to_numpy()[np.array(links, int).reshape(-1, 2)], columns=["a", "b"])
 
-def confirmed(pairs: DataFrame, docs: DataFrame, size: int, similarity: float) -> DataFrame:
-    """The ``pairs`` whose full shingle sets reach the Jaccard ``similarity``."""
     def whole(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             for i in range(0, len(batch), 256):  # sets are larger than texts, so few leave at a time
                 yield pd.Series([s.view(np.int64) for s in shingle_sets(list(batch.iloc[i : i + 256]), size)])
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.join(ids, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text"))
-    sets = tables.stored(texts.select("doc_id", F.pandas_udf(whole, "array<long>")("text").alias("set")))
-    one, other = (sets.select(F.col("doc_id").alias(c), F.col("set").alias(f"set_{c}")) for c in "ab")
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    union = F.size("set_a") + F.size("set_b") - common
-    percent = round(100 * similarity)
-    return pairs.join(one, "a").join(other, "b").where(100 * common >= percent * union).select("a", "b")
+    asked = tables.stored(_by_region(dealt.where("signature IS NOT NULL"), ask, "region long, id long"))
+    open_texts = texts.join(asked.select("id").distinct(), "id", "left_semi")
+    sets = open_texts.select("id", F.pandas_udf(whole, "array<long>")("text").alias("set"))
+    return tables.stored(_by_region(asked.join(sets, "id"), compare, "a long, b long"))
+
+
+def _small(df: DataFrame) -> DataFrame:
+    """``df``, broadcast if it is small."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
+def similar_links(distinct: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
+    """Links (a, b) that join all similar documents of ``distinct`` (id, signature)."""
+    trees = F.sequence(F.lit(0), F.lit(TREES - 1))
+
+    def begin(tree: Column, depth: int) -> Column:
+        return F.xxhash64(tree, F.substr("signature", tree * STEP + 1, F.lit(depth)))
+
+    rows = distinct.select("id", "signature", F.posexplode(F.transform(trees, lambda t: begin(t, MIN_DEPTH))).alias("tree", "region"))
+    crowded = tables.stored(rows.groupBy("region").agg(F.count("*").alias("rows")).where(F.col("rows") > REGION))
+    crowds = _small(crowded)
+    alone = rows.join(crowds, "region", "left_anti").withColumn("group", F.col("id"))
+    if crowded.isEmpty():
+        return links_within(alone, texts, size, similarity)
+
+    # In a crowd, neighbours with a longer common prefix; if they are too many, any REGION of them.
+    thick = rows.join(crowds.select("region"), "region", "left_semi")
+    doubled = F.concat("signature", "signature")
+    deep = thick.where(F.col("tree") < DEEP_TREES).withColumn(
+        "region", F.xxhash64("tree", F.substr(doubled, F.col("tree") * STEP + 1, F.lit(DEEP))))
+    parts = tables.stored(deep.groupBy("region").agg(F.ceil(F.count("*") / REGION).alias("parts")).where("parts > 1"))
+    deep = deep.join(_small(parts), "region", "left").select(
+        F.when(F.col("parts").isNull(), F.col("region")).otherwise(
+            F.xxhash64("region", F.pmod(F.xxhash64("id", "tree"), F.col("parts")))).alias("region"),
+        F.lit(0).alias("tree"), "id", "signature", F.col("id").alias("group"))
+    first = links_within(alone.select(deep.columns).unionAll(deep), texts, size, similarity)
+
+    # Now all pairs of a crowd but those within its largest component: blocks of half a region meet two by two.
+    grouped = thick.join(components(first), "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
+    per_group = grouped.groupBy("region", "group").agg(F.count("*").alias("n"))
+    plan = tables.stored(per_group.groupBy("region").agg(
+        F.max_by("group", "n").alias("largest"), F.ceil(2 * F.max("n") / REGION).alias("inner"),
+        F.ceil(2 * (F.sum("n") - F.max("n")) / REGION).alias("outer")))
+    inside = F.col("group") == F.col("largest")
+    block = F.when(inside, F.pmod(F.xxhash64("id"), F.col("inner"))).otherwise(
+        F.col("inner") + F.pmod(F.xxhash64("id"), F.col("outer")))
+    met = grouped.join(_small(plan), "region").where("outer > 0").withColumn("block", block).withColumn("other", F.explode(
+        F.sequence(F.when(inside, F.col("inner")).otherwise(F.lit(0).cast("long")), F.col("inner") + F.col("outer") - 1)))
+    meeting = F.xxhash64("region", F.least("block", "other"), F.greatest("block", "other"))
+    rest = met.where("block <> other").select(meeting.alias("region"), "tree", "id", "signature", "group")
+    return first.unionAll(links_within(rest, texts, size, similarity))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -210,30 +253,56 @@ def components(links: DataFrame) -> DataFrame:
         mark = now
 
 
-def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id and kept.
+def judged(docs: DataFrame, size: int, similarity: float) -> DataFrame:
+    """Per row of ``docs`` (doc_id, text): doc_id, text_hash, n_shingles and first, the least (doc_id, text_hash) it can reach.
 
-    Documents are linked when their shingle sets have at least this Jaccard ``similarity``; the component is
-    the smallest doc_id reachable over links, and that document is kept.  Copies of one
-    set are compared once.  Texts without words are linked with nothing.  Rows that share a doc_id share its
-    component; a row without a doc_id is kept and has no component.
+    ``first`` is null for rows without a doc_id or without words.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     made = tables.stored(sketches(docs, size))
     named = made.where(F.col("doc_id").isNotNull() & F.col("set_key").isNotNull())
     distinct = tables.stored(named.groupBy("set_key").agg(
-        F.min("doc_id").alias("id"), F.min_by("signature", "doc_id").alias("signature")))
-    pairs = tables.stored(candidates(distinct.select("id", "signature"), similarity))
-    found = components(confirmed(pairs, docs, size, similarity))
+        F.min(F.struct("doc_id", "text_hash")).alias("first"), F.any_value("signature").alias("signature"),
+    ).withColumn("id", F.monotonically_increasing_id()))
+    owners = distinct.select("id", "first.*")
+    texts = docs.withColumn("text_hash", F.xxhash64("text")).join(owners, ["doc_id", "text_hash"]).groupBy("id").agg(
+        F.min("text").alias("text"))
+    found = components(similar_links(distinct.select("id", "signature"), texts, size, similarity))
+    grouped = tables.stored(distinct.join(found, "id", "left").select(
+        "set_key", "first", F.coalesce("component", "id").alias("component")))
+    firsts = grouped.groupBy("component").agg(F.min("first").alias("first"))
     # A computed key makes Spark shuffle both sides of the last join, so that it can split hot keys.
-    groups = distinct.join(found, "id", "left").select(
-        F.concat("set_key", F.lit(b"")).alias("set_key"), F.coalesce("component", "id").alias("component_id"))
-    return made.join(groups, "set_key", "left").select(
-        "doc_id", "n_shingles",
-        F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"),
+    groups = grouped.drop("first").join(firsts, "component").select(F.concat("set_key", F.lit(b"")).alias("set_key"), "first")
+    known = F.when(F.col("doc_id").isNotNull(), F.col("set_key")).alias("set_key")
+    return made.select("doc_id", "text_hash", "n_shingles", known).join(groups, "set_key", "left").drop("set_key")
+
+
+def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8) -> DataFrame:
+    """Per row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id and kept.
+
+    Documents are linked when their shingle sets have at least this Jaccard ``similarity``; the component is
+    the smallest doc_id reachable over links, and that document is kept.  Copies of one
+    set are compared once.  Texts without words are linked with nothing.  Rows that share a doc_id are judged
+    each by its own text; a row without a doc_id is kept and has no component.
+    """
+    return judged(docs, size, similarity).select(
+        "doc_id", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"),
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+def without_near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8) -> DataFrame:
+    """``docs`` with one row of each group of near duplicates, the one with the smallest doc_id.
+
+    Rows without a doc_id or without words all stay.
+    """
+    own = F.struct("doc_id", "text_hash")
+    dropped = judged(docs, size, similarity).where(F.col("first") != own).select(own.alias("_row")).distinct()
+    row = tables.free_name(docs, "_row")
+    marked = docs.withColumn(row, F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")))
+    left = marked.join(dropped.withColumnRenamed("_row", row), row, "left_anti")
+    return left.drop(row)
+
+
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate component of every document, over shingles of two words."""
     return near_duplicates(tables.read(spark, folder, "documents"), size=2)

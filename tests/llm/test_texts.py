@@ -158,17 +158,42 @@ def test_near_duplicates_link_tight_groups_to_each_other(spark):
     assert {r["doc_id"]: r["component_id"] for r in got} == wanted
 
 
-def test_every_possible_link_between_tight_groups_is_proposed():
+def test_every_possible_partner_is_compared():
     rng = np.random.default_rng(8)
     base = rng.integers(0, 256, near_duplicates.VALUES, dtype=np.uint8)
     values = np.tile(base, (40, 1))  # made-up signatures, most of them about as far from each other as a link may be
     changed = rng.random(values.shape) < 0.11
-    changed[:, :8] = False
     values[changed] = rng.integers(0, 256, changed.sum(), dtype=np.uint8)
-    alike = (values[:, None] == values).mean(axis=2)
-    wanted = {(a, b) for a, b in itertools.combinations(range(40), 2) if 0.7 < alike[a, b] < 0.9}
-    assert len(wanted) > 600
-    assert wanted <= set(map(tuple, near_duplicates.propose(values, np.arange(40), 0.8).tolist()))
+    values[30:] = rng.integers(0, 256, (10, near_duplicates.VALUES), dtype=np.uint8)
+    own = np.arange(40)
+    assert near_duplicates.partnered(values, own, 0, 0.8).tolist() == [True] * 30 + [False] * 10
+    assert not near_duplicates.partnered(values, np.zeros(40), 0, 0.8).any()
+    begins = {tuple(v) for v in values[:30, :3]}
+    again = near_duplicates.partnered(values[:30], own[:30], 1, 0.8)  # pairs that begin alike were compared in the first tree
+    assert again.all() == (len(begins) > 1)
+
+
+def test_joining_links_hold_together_what_is_linked():
+    rng = np.random.default_rng(4)
+    for _ in range(200):  # made-up sets, versions of a few others
+        bases = [rng.choice(10**9, 40, replace=False) for _ in range(3)]
+        sets = []
+        for i in range(rng.integers(2, 25)):
+            own = bases[i % 3].copy()
+            own[rng.random(40) < rng.choice([0, 0.08, 0.15])] += 10**9 * (i + 1)
+            sets.append(np.unique(own))
+        linked = {(a, b) for a, b in itertools.combinations(range(len(sets)), 2)
+                  if 100 * len(np.intersect1d(sets[a], sets[b])) >= 80 * len(np.union1d(sets[a], sets[b]))}
+        links = near_duplicates.joining_links(sets, 80)
+        assert {tuple(sorted(link)) for link in links} <= linked
+
+        def parts(edges):
+            of = list(range(len(sets)))
+            for a, b in edges:
+                of = [of[a] if x == of[b] else x for x in of]
+            return [of.index(x) for x in of]
+
+        assert parts(links) == parts(linked) and len(links) == len(sets) - len(set(parts(linked)))
 
 
 def test_near_duplicates_in_a_crowded_family_equal_comparison_of_all_pairs(spark, monkeypatch):
@@ -189,6 +214,18 @@ def test_near_duplicates_in_a_crowded_family_equal_comparison_of_all_pairs(spark
     assert {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(docs, 2).collect()} == wanted
 
 
+def test_near_duplicates_of_rows_that_share_an_id(spark):
+    # Made-up texts: id 1 has a text with a copy and one without; id 4 has one row twice.
+    words = " ".join(f"w{i}" for i in range(100))
+    rows = [(1, words), (1, "alone in the table"), (2, words + " more"), (3, None), (4, "twice here"), (4, "twice here"), (5, "y" * 3_000_000)]
+    docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, first int")
+    left = near_duplicates.without_near_duplicates(docs)
+    assert left.columns == docs.columns
+    assert sorted((r["doc_id"], (r["text"] or "")[:9]) for r in left.collect()) == [
+        (1, "alone in "), (1, "w0 w1 w2 "), (3, ""), (4, "twice her"), (4, "twice her"), (5, "yyyyyyyyy")]
+    assert near_duplicates.without_near_duplicates(docs.limit(0)).collect() == []
+
+
 def test_near_duplicates_of_odd_rows(spark):
     docs = spark.createDataFrame([(None, "a b c", None, None, ""), (7, "a b c", None, None, ""), (7, "a b c", None, None, "")], DOCS)
     got = near_duplicates.near_duplicates(docs).collect()
