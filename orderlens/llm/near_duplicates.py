@@ -157,11 +157,11 @@ def _by_region(rows: DataFrame, judge: Callable[[pd.DataFrame], pd.DataFrame], s
     return rows.repartition("region").sortWithinPartitions("region").mapInPandas(search, schema)
 
 
-def links_within(dealt: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
-    """Links (a, b) that join the similar documents of each region of ``dealt`` (region, tree, id, signature, group).
+def links_within(dealt: DataFrame, distinct: DataFrame, docs: DataFrame, size: int, similarity: float) -> DataFrame:
+    """Links (a, b) that join the similar documents of each region of ``dealt`` (region, tree, id, group).
 
-    Documents of one ``group`` are known to be linked.  ``texts`` (id, text) are read for those documents only
-    whose signatures leave the question open.
+    Documents of one ``group`` are known to be linked.  ``distinct`` has their signatures, and the texts are read from
+    ``docs`` only where the signatures leave the question open.
     """
     percent = round(100 * similarity)
 
@@ -178,9 +178,10 @@ def links_within(dealt: DataFrame, texts: DataFrame, size: int, similarity: floa
             for i in range(0, len(batch), 256):  # sets are larger than texts, so few leave at a time
                 yield pd.Series([s.view(np.int64) for s in shingle_sets(list(batch.iloc[i : i + 256]), size)])
 
-    asked = tables.stored(_by_region(dealt.where("signature IS NOT NULL"), ask, "region long, id long"))
-    open_texts = texts.join(asked.select("id").distinct(), "id", "left_semi")
-    sets = open_texts.select("id", F.pandas_udf(whole, "array<long>")("text").alias("set"))
+    asked = tables.stored(_by_region(dealt.join(distinct.select("id", "signature"), "id"), ask, "region long, id long"))
+    wanted = tables.stored(distinct.select("id", "first.*").join(asked.select("id").distinct(), "id"))
+    texts = docs.withColumn("text_hash", F.xxhash64("text")).join(_small(wanted), ["doc_id", "text_hash"])
+    sets = texts.select("id", F.pandas_udf(whole, "array<long>")("text").alias("set"))
     return tables.stored(_by_region(asked.join(sets, "id"), compare, "a long, b long"))
 
 
@@ -189,34 +190,32 @@ def _small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
-def similar_links(distinct: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
-    """Links (a, b) that join all similar documents of ``distinct`` (id, signature)."""
-    trees = F.sequence(F.lit(0), F.lit(TREES - 1))
+def similar_links(distinct: DataFrame, docs: DataFrame, size: int, similarity: float) -> DataFrame:
+    """Links (a, b) that join all similar documents of ``distinct`` (id, signature, first), whose texts are in ``docs``."""
+    def begins(trees: int, depth: int) -> Column:
+        """Per tree, a hash of the first values of the signature in its order."""
+        return F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), lambda tree: F.xxhash64(
+            tree, F.substr(F.concat("signature", "signature"), tree * STEP + 1, F.lit(depth))))).alias("tree", "region")
 
-    def begin(tree: Column, depth: int) -> Column:
-        return F.xxhash64(tree, F.substr("signature", tree * STEP + 1, F.lit(depth)))
-
-    rows = distinct.select("id", "signature", F.posexplode(F.transform(trees, lambda t: begin(t, MIN_DEPTH))).alias("tree", "region"))
-    crowded = tables.stored(rows.groupBy("region").agg(F.count("*").alias("rows")).where(F.col("rows") > REGION))
-    crowds = _small(crowded)
-    alone = rows.join(crowds, "region", "left_anti").withColumn("group", F.col("id"))
-    if crowded.isEmpty():
-        return links_within(alone, texts, size, similarity)
+    rows = distinct.select("id", begins(TREES, MIN_DEPTH))
+    shared = tables.stored(rows.groupBy("region").agg(F.count("*").alias("rows")).where("rows > 1"))
+    rows = rows.join(_small(shared), "region").withColumn("group", F.col("id"))
+    alone = rows.where(F.col("rows") <= REGION).drop("rows")
+    thick = rows.where(F.col("rows") > REGION).drop("rows")
+    if shared.where(F.col("rows") > REGION).isEmpty():
+        return links_within(alone, distinct, docs, size, similarity)
 
     # In a crowd, neighbours with a longer common prefix; if they are too many, any REGION of them.
-    thick = rows.join(crowds.select("region"), "region", "left_semi")
-    doubled = F.concat("signature", "signature")
-    deep = thick.where(F.col("tree") < DEEP_TREES).withColumn(
-        "region", F.xxhash64("tree", F.substr(doubled, F.col("tree") * STEP + 1, F.lit(DEEP))))
-    parts = tables.stored(deep.groupBy("region").agg(F.ceil(F.count("*") / REGION).alias("parts")).where("parts > 1"))
-    deep = deep.join(_small(parts), "region", "left").select(
-        F.when(F.col("parts").isNull(), F.col("region")).otherwise(
-            F.xxhash64("region", F.pmod(F.xxhash64("id", "tree"), F.col("parts")))).alias("region"),
-        F.lit(0).alias("tree"), "id", "signature", F.col("id").alias("group"))
-    first = links_within(alone.select(deep.columns).unionAll(deep), texts, size, similarity)
+    deep = distinct.join(thick.select("id").distinct(), "id", "left_semi").select("id", begins(DEEP_TREES, DEEP))
+    parts = tables.stored(deep.groupBy("region").agg(F.ceil(F.count("*") / REGION).alias("parts")))
+    deep = deep.join(_small(parts), "region").select(
+        F.xxhash64("region", F.pmod(F.xxhash64("id", "tree"), F.col("parts"))).alias("region"), "id",
+        F.lit(0).alias("tree"), F.col("id").alias("group"))
+    first = links_within(alone.unionByName(deep), distinct, docs, size, similarity)
 
     # Now all pairs of a crowd but those within its largest component: blocks of half a region meet two by two.
-    grouped = thick.join(components(first), "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
+    grouped = tables.stored(thick.join(components(first), "id", "left").withColumn(
+        "group", F.coalesce("component", "id")).drop("component"))
     per_group = grouped.groupBy("region", "group").agg(F.count("*").alias("n"))
     plan = tables.stored(per_group.groupBy("region").agg(
         F.max_by("group", "n").alias("largest"), F.ceil(2 * F.max("n") / REGION).alias("inner"),
@@ -227,8 +226,8 @@ def similar_links(distinct: DataFrame, texts: DataFrame, size: int, similarity:
     met = grouped.join(_small(plan), "region").where("outer > 0").withColumn("block", block).withColumn("other", F.explode(
         F.sequence(F.when(inside, F.col("inner")).otherwise(F.lit(0).cast("long")), F.col("inner") + F.col("outer") - 1)))
     meeting = F.xxhash64("region", F.least("block", "other"), F.greatest("block", "other"))
-    rest = met.where("block <> other").select(meeting.alias("region"), "tree", "id", "signature", "group")
-    return first.unionAll(links_within(rest, texts, size, similarity))
+    rest = met.where("block <> other").select(meeting.alias("region"), "tree", "id", "group")
+    return first.unionAll(links_within(rest, distinct, docs, size, similarity))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -264,10 +263,7 @@ def judged(docs: DataFrame, size: int, similarity: float) -> DataFrame:
     distinct = tables.stored(named.groupBy("set_key").agg(
         F.min(F.struct("doc_id", "text_hash")).alias("first"), F.any_value("signature").alias("signature"),
     ).withColumn("id", F.monotonically_increasing_id()))
-    owners = distinct.select("id", "first.*")
-    texts = docs.withColumn("text_hash", F.xxhash64("text")).join(owners, ["doc_id", "text_hash"]).groupBy("id").agg(
-        F.min("text").alias("text"))
-    found = components(similar_links(distinct.select("id", "signature"), texts, size, similarity))
+    found = components(similar_links(distinct, docs, size, similarity))
     grouped = tables.stored(distinct.join(found, "id", "left").select(
         "set_key", "first", F.coalesce("component", "id").alias("component")))
     firsts = grouped.groupBy("component").agg(F.min("first").alias("first"))
