@@ -93,6 +93,8 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
 
 def _agreement(part: np.ndarray) -> np.ndarray:
     """On how many values each two signatures agree."""
+    if len(part) <= 32:
+        return (part[:, None] == part).sum(axis=2)
     alike = np.zeros((len(part), len(part)), np.uint8)
     for column in np.ascontiguousarray(part.T):
         alike += (column[:, None] == column).view(np.uint8)
@@ -104,11 +106,11 @@ def partnered(values: np.ndarray, groups: np.ndarray, tree: int, similarity: flo
 
     Pairs that also begin alike in a tree before ``tree`` are compared there.
     """
-    possible = _agreement(values) >= (similarity - SLACK) * VALUES
-    possible &= groups[:, None] != groups
-    for earlier in range(tree):
-        begin = values[:, earlier * STEP : earlier * STEP + MIN_DEPTH].astype(np.int32) @ (1 << 8 * np.arange(MIN_DEPTH))
-        possible &= begin[:, None] != begin
+    possible = (_agreement(values) >= (similarity - SLACK) * VALUES) & (groups[:, None] != groups)
+    if possible.any() and tree:
+        begins = values[:, : tree * STEP].reshape(len(values), tree, STEP)[:, :, :MIN_DEPTH].astype(np.int32)
+        for begin in (begins @ (1 << 8 * np.arange(MIN_DEPTH, dtype=np.int32))).T:
+            possible &= begin[:, None] != begin
     return possible.any(axis=1)
 
 
@@ -135,24 +137,31 @@ def joining_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]
     return links
 
 
-def _by_region(rows: DataFrame, judge: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
-    """``judge`` applied to the rows of each region that has more than one."""
+def _by_region(rows: DataFrame, judge: Callable[..., np.ndarray], schema: str) -> DataFrame:
+    """The rows that ``judge`` makes of each region with more than one row; it gets a part of every column."""
+    columns = [c for c in rows.columns if c != "region"]
+
+    def judged_regions(held: pd.DataFrame) -> pd.DataFrame:
+        region, parts = held["region"].to_numpy(), [held[c].to_numpy() for c in columns]
+        cuts = np.concatenate([[0], 1 + np.flatnonzero(region[1:] != region[:-1]), [len(region)]])
+        found = [np.zeros((0, 2), np.int64)]
+        for start, end in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+            if end - start > 1:
+                found.append(judge(region[start], *[p[start:end] for p in parts]))
+        return pd.DataFrame(np.concatenate(found), columns=[c.split()[0] for c in schema.split(", ")])
+
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kept: list[pd.DataFrame] = []  # the region that may go on in the next batch
-        for batch in itertools.chain(batches, [None]):
-            if batch is not None and (not len(batch) or kept and batch["region"].iloc[-1] == kept[0]["region"].iloc[0]):
-                kept += [batch] if len(batch) else []
+        for batch in batches:
+            if not len(batch):
                 continue
-            held = pd.concat([*kept, *([] if batch is None else [batch])]) if kept or batch is not None else None
-            if held is None:
-                return
-            region = held["region"].to_numpy()
-            cuts = np.concatenate([[0], 1 + np.flatnonzero(region[1:] != region[:-1]), [len(region)]])
-            last = len(cuts) - 1 if batch is None else len(cuts) - 2
-            found = [judge(held.iloc[cuts[i] : cuts[i + 1]]) for i in range(last) if cuts[i + 1] - cuts[i] > 1]
-            if found:
-                yield pd.concat(found)
-            kept = [held.iloc[cuts[last] :]]
+            begun = int(np.searchsorted(batch["region"].to_numpy(), batch["region"].iloc[-1]))
+            if begun or kept and kept[-1]["region"].iloc[-1] != batch["region"].iloc[0]:
+                yield judged_regions(pd.concat([*kept, batch.iloc[:begun]]))
+                kept = []
+            kept.append(batch.iloc[begun:])
+        if kept:
+            yield judged_regions(pd.concat(kept))
 
     return rows.repartition("region").sortWithinPartitions("region").mapInPandas(search, schema)
 
@@ -165,24 +174,25 @@ def links_within(dealt: DataFrame, distinct: DataFrame, docs: DataFrame, size: i
     """
     percent = round(100 * similarity)
 
-    def ask(rows: pd.DataFrame) -> pd.DataFrame:
-        values = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(-1, VALUES)
-        return rows.loc[partnered(values, rows["group"].to_numpy(), int(rows["tree"].iloc[0]), similarity), ["region", "id"]]
+    def ask(region: int, ids: np.ndarray, trees: np.ndarray, groups: np.ndarray, signatures: np.ndarray) -> np.ndarray:
+        values = np.frombuffer(b"".join(signatures), np.uint8).reshape(-1, VALUES)
+        found = ids[partnered(values, groups, int(trees[0]), similarity)]
+        return np.column_stack([np.full(len(found), region), found])
 
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        links = joining_links(list(rows["set"]), percent)
-        return pd.DataFrame(rows["id"].to_numpy()[np.array(links, int).reshape(-1, 2)], columns=["a", "b"])
+    def compare(region: int, ids: np.ndarray, sets: np.ndarray) -> np.ndarray:
+        return ids[np.array(joining_links(list(sets), percent), int).reshape(-1, 2)]
 
     def whole(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             for i in range(0, len(batch), 256):  # sets are larger than texts, so few leave at a time
                 yield pd.Series([s.view(np.int64) for s in shingle_sets(list(batch.iloc[i : i + 256]), size)])
 
-    asked = tables.stored(_by_region(dealt.join(distinct.select("id", "signature"), "id"), ask, "region long, id long"))
+    asked = tables.stored(_by_region(dealt.join(distinct.select("id", "signature"), "id").select(
+        "region", "id", "tree", "group", "signature"), ask, "region long, id long"))
     wanted = tables.stored(distinct.select("id", "first.*").join(asked.select("id").distinct(), "id"))
     texts = docs.withColumn("text_hash", F.xxhash64("text")).join(_small(wanted), ["doc_id", "text_hash"])
     sets = texts.select("id", F.pandas_udf(whole, "array<long>")("text").alias("set"))
-    return tables.stored(_by_region(asked.join(sets, "id"), compare, "a long, b long"))
+    return tables.stored(_by_region(asked.join(sets, "id").select("region", "id", "set"), compare, "a long, b long"))
 
 
 def _small(df: DataFrame) -> DataFrame:
@@ -199,7 +209,7 @@ def similar_links(distinct: DataFrame, docs: DataFrame, size: int, similarity: f
 
     rows = distinct.select("id", begins(TREES, MIN_DEPTH))
     shared = tables.stored(rows.groupBy("region").agg(F.count("*").alias("rows")).where("rows > 1"))
-    rows = rows.join(_small(shared), "region").withColumn("group", F.col("id"))
+    rows = tables.stored(rows.join(_small(shared), "region").withColumn("group", F.col("id")))
     alone = rows.where(F.col("rows") <= REGION).drop("rows")
     thick = rows.where(F.col("rows") > REGION).drop("rows")
     if shared.where(F.col("rows") > REGION).isEmpty():
@@ -292,11 +302,10 @@ def without_near_duplicates(docs: DataFrame, size: int = 5, similarity: float =
     Rows without a doc_id or without words all stay.
     """
     own = F.struct("doc_id", "text_hash")
-    dropped = judged(docs, size, similarity).where(F.col("first") != own).select(own.alias("_row")).distinct()
     row = tables.free_name(docs, "_row")
+    dropped = tables.stored(judged(docs, size, similarity).where(F.col("first") != own).select(own.alias(row)).distinct())
     marked = docs.withColumn(row, F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")))
-    left = marked.join(dropped.withColumnRenamed("_row", row), row, "left_anti")
-    return left.drop(row)
+    return marked.join(_small(dropped), row, "left_anti").drop(row)
 
 
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
