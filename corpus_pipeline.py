@@ -33,8 +33,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group that shares most shingles of five words, and one of repeated rows."""
-    found = near_duplicates.near_duplicates(docs)
-    return docs.join(found.where(~F.col("kept")), "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    return near_duplicates.without_near_duplicates(docs).dropDuplicates(["doc_id", "text"])
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
