@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens import schemas
-from orderlens.functions.dates import hours_between
+from orderlens.functions.dates import hours_between, month_index, period_of
 from orderlens.functions.numbers import safe_ratio
 from orderlens.functions.text import clean_label
 from orderlens.operators.selection import group_percentiles
@@ -57,6 +57,36 @@ def approval_lag_by_payment_type(orders: DataFrame, payments: DataFrame) -> Data
         F.col("percentiles")[1].alias("p90_hours"), "share_over_24h")
 
 
+def installment_receivables(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per calendar month: card instalments due in it, and what is still to come at its end.
+
+    A payment's equal parts fall due from the month after the purchase on; cents that don't divide go to the first.
+    Payments of one month and number of parts are summed before they are split.
+    """
+    cents, parts = (F.col("payment_value") * 100).cast("long"), F.greatest("payment_installments", F.lit(1))
+    sold = current_orders(orders, "order_status", "order_purchase_timestamp").where(
+        clean_label("order_status") != "canceled").select("order_id", month_index("order_purchase_timestamp").alias("month"))
+    card = distinct_rows(
+        payments, "order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value",
+    ).where((clean_label("payment_type") == "credit_card") & F.col("payment_value").isNotNull())
+    sums = card.join(sold, "order_id").groupBy("month", parts.alias("parts")).agg(
+        F.sum(cents).alias("total"), F.sum(F.pmod(cents, parts)).alias("left_over"))
+    changes = sums.select(F.col("month"), F.col("total").alias("lent"), F.lit(0).alias("due")).unionAll(sums.select(
+        F.col("month"), "parts", "total", "left_over", F.explode(F.sequence(F.lit(1), "parts")).alias("part")).select(
+        F.col("month") + F.col("part"), F.lit(0),
+        F.expr("(total - left_over) DIV parts + IF(part = 1, left_over, 0)")))
+    by_month = changes.groupBy("month").agg(F.sum("lent").alias("lent"), F.sum("due").alias("due"))
+    months = by_month.agg(F.min("month").alias("a"), F.max("month").alias("b")).where("a IS NOT NULL").select(
+        F.explode(F.sequence("a", "b")).alias("month"))
+    so_far = Window.partitionBy().orderBy("month")  # over one row per calendar month
+    due = F.coalesce("due", F.lit(0))
+    open_cents = F.sum(F.coalesce("lent", F.lit(0)) - due).over(so_far)
+    return months.join(by_month, "month", "left").select(
+        period_of(F.expr("month DIV 12"), F.col("month") % 12 + 1).alias("period"),
+        *[(c.cast("decimal(20,0)") / 100).cast(schemas.TOTAL).alias(name) for name, c in (
+            ("amount_due", due), ("outstanding", open_cents))])
+
+
 def freight_ratio_by_state(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
     """Per customer state: items, price and freight totals, freight ratio, share of free freight."""
     cur = current_orders(orders, "customer_id").select("order_id", "customer_id")
@@ -147,6 +177,11 @@ def run_approval_lag_by_payment_type(spark: SparkSession, data_dir: str) -> Data
     return approval_lag_by_payment_type(t.shop_orders, t.order_payments)
 
 
+def run_installment_receivables(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables.load(spark, data_dir)
+    return installment_receivables(t.shop_orders, t.order_payments)
+
+
 def run_freight_ratio_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RawTables.load(spark, data_dir)
     return freight_ratio_by_state(t.shop_orders, t.order_items, t.customers)
@@ -231,3 +266,24 @@ SELECT seller_state, customer_state, category, COUNT(*) AS n_items,
          AS freight_per_kg
 FROM l GROUP BY 1, 2, 3
 """
+
+INSTALLMENT_RECEIVABLES_SQL = """
+WITH paid AS (
+  SELECT (payment_value * 100)::BIGINT AS cents, greatest(payment_installments, 1) AS parts,
+    date_trunc('month', order_purchase_timestamp)::DATE AS month
+  FROM (SELECT DISTINCT * FROM order_payments) JOIN (
+    SELECT DISTINCT * FROM shop_orders QUALIFY extracted_at = max(extracted_at) OVER (PARTITION BY order_id)
+  ) USING (order_id)
+  WHERE lower(trim(payment_type)) = 'credit_card' AND lower(trim(order_status)) <> 'canceled' AND payment_value IS NOT NULL
+),
+due AS (
+  SELECT month, (month + to_months(part::INT))::DATE AS due_month,
+    cents // parts + CASE WHEN part = 1 THEN cents % parts ELSE 0 END AS cents
+  FROM (SELECT *, unnest(range(1, parts + 1)) AS part FROM paid)
+),
+months AS (SELECT unnest(generate_series(min(month), max(due_month), INTERVAL 1 MONTH))::DATE AS due_in FROM due)
+SELECT strftime(due_in, '%Y-%m') AS period,
+  (coalesce(sum(cents) FILTER (due_month = due_in), 0) / 100)::DECIMAL(18, 2) AS amount_due,
+  (coalesce(sum(cents) FILTER (due_month > due_in AND month <= due_in), 0) / 100)::DECIMAL(18, 2) AS outstanding
+FROM months CROSS JOIN due GROUP BY due_in
+"""
