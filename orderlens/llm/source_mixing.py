@@ -1,27 +1,34 @@
 """Mixing sources to target weights by Pfair scheduling.
 
-Every source is cut into blocks of equal length.  From its weight w, block j of
-a source gets the release time j / w and the deadline (j + 1) / w, and the
-earliest deadline among the released blocks goes next.  At every point of the
-mixture each source is then less than one block away from its target.
-
-The order repeats after PERIOD blocks, so one period is scheduled and every
-document finds its place by arithmetic.  No document is left out: sources that
-are short for their weight are repeated.
+Every source is cut into slots of half a block.  From its weight w, slot j of a source gets the release
+time (j - 1/2) / w and the deadline (j + 1/2) / w, and the earliest deadline goes first.  Two sources at a
+time are scheduled so, then the merged ones like one source, lightest first.  For two, the place
+of each slot follows from its deadline alone, so that documents find their places in parallel, whatever
+the length of the mixture.
+
+A source with its merges is at most 1.7 slots away from its target, which is less than one block, at every
+point of the mixture.  Slots that sources only begin before the mixture ends share its last place.  No document is
+left out: sources that are short for their weight are repeated.
 """
 
 from __future__ import annotations
 
+import heapq
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm import tables
 
-#: Blocks after which the order of sources repeats; weights are rounded to 1 / PERIOD.
-PERIOD = 1000
 BLOCK_CHARS = 1 << 16
-#: Documents of a source that are put in order together.
-BUCKET_ROWS = 5_000
+#: Weights are whole multiples of 1 / UNITS, which moves a target by less than a block in a billion slots.
+UNITS = 1 << 30
+#: Documents that are put in order together, and such buckets whose lengths are summed together.
+BUCKET_ROWS = 1_000
+GROUP_BUCKETS = 1_000
+
+Merge = tuple[int, int, int]
 
 
 def tempered_weights(sizes: dict[str, int], exponent: float = 0.8) -> dict[str, float]:
@@ -29,50 +36,54 @@ def tempered_weights(sizes: dict[str, int], exponent: float = 0.8) -> dict[str,
     return {source: size**exponent for source, size in sizes.items()}
 
 
-def period_shares(weights: dict[str, float]) -> dict[str, int]:
-    """Blocks of each source in a period, at least one each, by largest remainders."""
-    if len(weights) > PERIOD:
-        raise ValueError(f"at most {PERIOD} sources can be mixed, not {len(weights)}")
+def merges(weights: dict[str, float]) -> dict[str, list[Merge]]:
+    """Per source the merges that it takes part in: its side's units, those of both sides, and 1 for the lighter side."""
     if not all(w > 0 for w in weights.values()):
         raise ValueError("every source of the documents needs a weight above 0")
-    spare, total = PERIOD - len(weights), sum(weights.values())
-    exact = {s: 1 + max(0.0, w / total * PERIOD - 1) for s, w in weights.items()}
-    excess = sum(exact.values()) - len(exact)
-    exact = {s: 1 + (x - 1) * spare / excess if excess else PERIOD / len(exact) for s, x in exact.items()}
-    shares = {s: int(x) for s, x in exact.items()}
-    for source in sorted(exact, key=lambda s: (shares[s] - exact[s], s))[: PERIOD - sum(shares.values())]:
-        shares[source] += 1
-    return shares
-
-
-def _schedule(shares: Column) -> Column:
-    """The source (by its place in ``shares``) of each block of a period: earliest deadline first."""
-    def next_block(state: Column, now: Column) -> Column:
-        def window(share: Column, source: Column) -> Column:
-            done = F.get(state["done"], source)
-            released = F.floor(done * PERIOD / share) <= now
-            deadline = F.ceil((done + 1) * PERIOD / share)
-            return F.when((done < share) & released, F.struct(deadline.alias("deadline"), source.alias("source")))
-
-        urgent = F.array_min(F.transform(shares, window))["source"]
-        return F.get(F.transform(F.array(urgent), lambda picked: F.struct(
-            F.transform(state["done"], lambda n, i: n + (i == picked).cast("int")).alias("done"),
-            F.concat(state["order"], F.array(picked)).alias("order"))), F.lit(0))
-
-    start = F.struct(
-        F.transform(shares, lambda _: F.lit(0)).alias("done"), F.array().cast("array<int>").alias("order"))
-    return F.aggregate(F.sequence(F.lit(0), F.lit(PERIOD - 1)), start, next_block)["order"]
+    total = sum(weights.values())
+    waiting = [(max(1, round(w / total * UNITS)), source, [source]) for source, w in weights.items()]
+    heapq.heapify(waiting)
+    steps: dict[str, list[Merge]] = {source: [] for source in weights}
+    while len(waiting) > 1:
+        light, heavy = heapq.heappop(waiting), heapq.heappop(waiting)
+        both = light[0] + heavy[0]
+        for side, (units, _, sources) in ((1, light), (0, heavy)):
+            for source in sources:
+                steps[source].append((units, both, side))
+        heapq.heappush(waiting, (both, light[1], light[2] + heavy[2]))
+    return steps
+
+
+def _place(slot: Column, steps: Column) -> Column:
+    """The place in the whole mixture of a source's slot, by the deadline it has in each merge."""
+    return F.aggregate(steps, slot, lambda at, step: F.call_function(
+        "div", (2 * at + 1) * step["both"] - step["side"], 2 * step["units"]))
+
+
+def _starts(keyed: DataFrame, name: str, bucket: str, length: str, start: str) -> DataFrame:
+    """The characters of a source ahead of each of its buckets, summed in two levels."""
+    group, ahead = tables.free_name(keyed, "_group"), tables.free_name(keyed, "_sum")
+    sums = keyed.groupBy(name, bucket).agg(F.sum(length).alias(ahead))
+    sums = sums.withColumn(group, F.floor(F.col(bucket) / GROUP_BUCKETS))
+
+    def before(keys: list[str], order: str) -> Column:
+        window = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(ahead).over(window), F.lit(0))
+
+    groups = sums.groupBy(name, group).agg(F.sum(ahead).alias(ahead)).select(name, group, before([name], group).alias(start))
+    return sums.withColumn(ahead, before([name, group], bucket)).join(groups, [name, group]).select(
+        name, bucket, (F.col(start) + F.col(ahead)).alias(start))
 
 
 def mix(docs: DataFrame, weights: dict[str, float] | None = None, chars: str | Column | None = None,
         block_chars: int = BLOCK_CHARS, slot_col: str = "slot", copy_col: str = "copy") -> DataFrame:
-    """``docs`` with ``slot``, the place of the document's block in the mixture, and ``copy``, from 0.
+    """``docs`` with ``slot``, the document's place in the mixture in half blocks, and ``copy``, from 0.
 
     ``docs`` has doc_id and source, and ``chars`` is a document's length, by default that of its text; an empty or
     null text counts as one character.  ``weights`` has every source (a null source is ''), by default
-    tempered_weights.  The mixture is as
-    long as its relatively largest source; the others are repeated up to their weight, so
-    weights far from the sources' sizes repeat documents often.
+    tempered_weights.  A document stands where it begins, so a long one leaves the next slots of its source empty.
+    The mixture is as long as its relatively largest source; the others are repeated up to their weight, so
+    weights far from the sources' sizes repeat documents often.  Columns named like the results are replaced.
     """
     spark = docs.sparkSession
     name, length, mark, bucket, ahead, start, own = (
@@ -85,36 +96,31 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, chars: str | C
     sizes = {r[0]: r[1] for r in measured}
     if not sizes:
         return docs.withColumns({slot_col: F.lit(0).cast("long"), copy_col: F.lit(0).cast("long")})
-    shares = period_shares({s: (weights or tempered_weights(sizes)).get(s, 0) for s in sizes})
-    names = sorted(shares)
-    blocks = {s: -(-sizes[s] // block_chars) for s in names}
-    periods = max(blocks[s] / shares[s] for s in names)
-
-    one = F.array(*[F.lit(shares[s]) for s in names])
-    plan = F.array(*[
-        F.struct(F.lit(s).alias(name), F.lit(i).alias("i"), F.lit(shares[s]).alias("share"),
-                 F.lit(blocks[s]).alias("blocks"), F.lit(max(blocks[s], int(periods * shares[s]))).alias("wanted"))
-        for i, s in enumerate(names)])
-    order = spark.range(1).select(F.posexplode(_schedule(one)).alias("place", "i"))
-    places = order.groupBy("i").agg(F.array_sort(F.collect_list("place")).alias("places"))
-    sources = spark.range(1).select(F.inline(plan)).join(places, "i").drop("i")  # at most PERIOD rows
+    given = weights or tempered_weights(sizes)
+    chosen = {s: given.get(s, 0) for s in sizes}
+    steps = merges(chosen)
+    whole = max(sizes[s] / chosen[s] for s in sizes)
+    wanted = {s: max(sizes[s], round(whole * chosen[s])) for s in sizes}
+    plan = json.dumps([
+        {"name": s, "size": sizes[s], "wanted": wanted[s],
+         "steps": [dict(zip(("units", "both", "side"), step)) for step in steps[s]]} for s in sorted(sizes)])
+    form = "array<struct<name:string,size:bigint,wanted:bigint,steps:array<struct<units:bigint,both:bigint,side:bigint>>>>"
+    sources = spark.range(1).select(F.explode(F.from_json(F.lit(plan), form)).alias(own)).select(
+        F.col(f"{own}.name").alias(name), own)  # one row a source
 
     buckets = max(1, -(-sum(r[2] for r in measured) // BUCKET_ROWS))
     keyed = keyed.withColumn(bucket, F.pmod(F.col(mark), F.lit(buckets)))
-    before = Window.partitionBy(name).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    starts = keyed.groupBy(name, bucket).agg(F.sum(length).alias("chars")).select(
-        name, bucket, F.coalesce(F.sum("chars").over(before), F.lit(0)).alias(start))
     within = Window.partitionBy(name, bucket).orderBy(mark, "doc_id").rowsBetween(Window.unboundedPreceding, -1)
-    planned = F.struct("share", "blocks", "wanted", "places").alias(own)
+    half = max(1, block_chars // 2)
+    slot, last = F.call_function("div", F.col(start), F.lit(half)), (sum(wanted.values()) - 1) // half
     return (
         keyed.withColumn(ahead, F.coalesce(F.sum(length).over(within), F.lit(0)))
-        .join(starts, [name, bucket])
-        .withColumn(start, F.expr(f"(`{start}` + `{ahead}`) DIV {block_chars}"))
-        .join(F.broadcast(sources.select(name, planned)), name)
-        .withColumn(copy_col, F.expr(f"explode(sequence(0L, ({own}.wanted - 1 - `{start}`) DIV {own}.blocks))"))
-        .withColumn(start, F.col(start) + F.col(copy_col) * F.col(f"{own}.blocks"))
-        .withColumn(slot_col, F.expr(
-            f"`{start}` DIV {own}.share * {PERIOD} + get({own}.places, CAST(`{start}` % {own}.share AS INT))"))
+        .join(_starts(keyed, name, bucket, length, start), [name, bucket])
+        .withColumn(start, F.col(start) + F.col(ahead))
+        .join(F.broadcast(sources), name)
+        .withColumn(copy_col, F.expr(f"explode(sequence(0L, ({own}.wanted - 1 - `{start}`) DIV {own}.size))"))
+        .withColumn(start, F.col(start) + F.col(copy_col) * F.col(f"{own}.size"))
+        .withColumn(slot_col, F.least(_place(slot, F.col(f"{own}.steps")), F.lit(last)))
         .select(*[c for c in docs.columns if c not in (slot_col, copy_col)], slot_col, copy_col)
     )
 

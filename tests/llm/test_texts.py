@@ -263,21 +263,34 @@ def test_best_fit_takes_the_tightest_sequence():
     assert sequence.tolist() == [0, 1, 0, 1, 1] and offset.tolist() == [0, 0, 6, 5, 8]
 
 
-def test_mixture_stays_within_a_block_of_its_targets(spark):
-    rows = [(i, "x" * (1 + i % 50), None, "hot" if i % 3 == 0 else f"s{i % 7}", "x") for i in range(6_000)]
-    docs = spark.createDataFrame([*rows, (6_000, None, None, None, None), (6_001, "", None, "s1", None)], DOCS)
-    mixed = source_mixing.mix(docs, block_chars=500).select("doc_id", "source", "slot", "copy").fillna("").toPandas()
-    assert mixed["doc_id"].nunique() == 6_002 and (mixed["copy"] >= 0).all()
-    blocks = mixed.drop_duplicates(["slot"]).sort_values("slot")
-    assert len(mixed.drop_duplicates(["slot", "source"])) == len(blocks)
+def furthest_from_target(mixed, weights, block):
+    """The largest distance, in blocks, between a source's slots and its share of the mixture so far."""
+    last = mixed["slot"].max() + 1
+    furthest = 0.0
+    for source, weight in weights.items():
+        taken = np.zeros(last)
+        taken[mixed.loc[mixed["source"] == source, "slot"].unique()] = 1
+        furthest = max(furthest, np.abs(taken.cumsum() - np.arange(1, last + 1) * weight / sum(weights.values())).max())
+    return furthest / 2  # a slot is half a block
+
+
+@pytest.mark.parametrize("n_sources", [7, 1_500])
+def test_mixture_stays_within_a_block_of_its_targets(spark, n_sources):
+    # Made-up documents of ten characters: one large source, many others, and one with a single short text.
+    rows = [(i, "x" * 10, None, "hot" if i % 3 == 0 else f"s{i % n_sources}", "x") for i in range(60_000)]
+    docs = spark.createDataFrame([*rows, (60_000, None, None, None, None)], DOCS)
     sizes = {"": 1}
-    for r in rows:
-        sizes[r[3]] = sizes.get(r[3], 0) + len(r[1])
-    sizes["s1"] += 1
-    shares = source_mixing.period_shares(source_mixing.tempered_weights(sizes))
-    for source, share in shares.items():
-        target = (np.arange(len(blocks)) + 1) * share / source_mixing.PERIOD
-        assert np.abs((blocks["source"] == source).cumsum().to_numpy() - target).max() < 1.001
+    for row in rows:
+        sizes[row[3]] = sizes.get(row[3], 0) + 10
+    weights = source_mixing.tempered_weights(sizes)
+    mixed = source_mixing.mix(docs, block_chars=40).select("doc_id", "source", "slot", "copy").fillna("").toPandas()
+    assert mixed["doc_id"].nunique() == 60_001 and (mixed["copy"] >= 0).all()
+    assert mixed[mixed["slot"] < mixed["slot"].max()].groupby("slot")["source"].nunique().max() == 1
+    assert furthest_from_target(mixed, weights, 40) < 1
+    chars = mixed["source"].value_counts() * 10
+    whole = max(sizes[s] / weights[s] for s in sizes)
+    assert all(abs(chars[s] - whole * weights[s]) <= 20 for s in sizes if s)
+    assert (mixed["source"] == "").sum() == max(1, round(whole * weights[""]))
 
 
 def test_mixture_of_odd_input(spark):
