@@ -24,13 +24,14 @@ SAMPLE = 20_000
 LISTS = 64
 PROBES = 44
 BLOCK = 16
+STRIPE = 1024
 #: Width of the test in standard errors: about one good candidate in a thousand is abandoned.
 CAUTION = 2.1
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
     vectors = vectors.astype(float)
-    return vectors / np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None]
+    return vectors / np.sqrt((vectors * vectors).sum(axis=1))[:, None]
 
 
 def fit_centroids(sample: np.ndarray, lists: int = LISTS, passes: int = 10, seed: int = 1) -> np.ndarray:
@@ -52,20 +53,29 @@ def rotation(size: int, seed: int = 2) -> np.ndarray:
 
 
 def scan(points: np.ndarray, query: np.ndarray, k: int) -> np.ndarray:
-    """Places of the rotated ``points`` that are not abandoned: the ``k`` nearest are, almost surely, among them."""
+    """Places of the rotated ``points`` that are not abandoned: the ``k`` nearest are, almost surely, among them.
+
+    The points are read in stripes, each held against the k-th best distance of those before it.
+    """
     size = len(query)
-    first = points[: 4 * k] - query
-    full = np.einsum("ij,ij->i", first, first)
-    limit = np.partition(full, k - 1)[k - 1] if len(full) >= k else np.inf
-    alive, partial = np.arange(len(points)), np.zeros(len(points))
-    for start in range(0, size, BLOCK):
-        end = min(start + BLOCK, size)
-        gap = points[alive, start:end] - query[start:end]
-        partial = partial + np.einsum("ij,ij->i", gap, gap)
-        slack = (1 + CAUTION / np.sqrt(end)) ** 2 if end < size else 1 + 1e-9
-        keep = partial * (size / end) <= limit * slack + 1e-12
-        alive, partial = alive[keep], partial[keep]
-    return alive
+    nearest, found = np.zeros(0), []
+    for first in range(0, len(points), STRIPE):
+        alive = np.arange(first, min(first + STRIPE, len(points)))
+        partial = np.zeros(len(alive))
+        if not first:
+            gap = points[: 4 * k] - query
+            nearest = np.einsum("ij,ij->i", gap, gap)
+        limit = np.partition(nearest, k - 1)[k - 1] if len(nearest) >= k else np.inf
+        for start in range(0, size, BLOCK):
+            end = min(start + BLOCK, size)
+            gap = points[alive, start:end] - query[start:end]
+            partial = partial + np.einsum("ij,ij->i", gap, gap)
+            slack = (1 + CAUTION / np.sqrt(end)) ** 2 if end < size else 1 + 1e-9
+            keep = partial * (size / end) <= limit * slack + 1e-12
+            alive, partial = alive[keep], partial[keep]
+        found.append(alive)
+        nearest = np.sort(np.concatenate([nearest, partial]) if first else partial)[:k]
+    return np.concatenate(found)
 
 
 def _nearest_in_list(rows: int):
@@ -76,7 +86,7 @@ def _nearest_in_list(rows: int):
         places, hits, scores = [], [], []
         for i, query in enumerate(turned_queries):
             alive = scan(turned, query, rows)
-            cosine = points[alive] @ asked[i]
+            cosine = (points[alive] * asked[i]).sum(axis=1)  # row by row, so that equal vectors score alike
             top = np.lexsort((alive, -cosine))[:rows]
             places.append(np.full(len(top), i))
             hits.append(alive[top])

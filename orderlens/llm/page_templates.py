@@ -12,6 +12,7 @@ from __future__ import annotations
 import html as markup
 import re
 import zlib
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,14 @@ ASIDE_NAMES = frozenset(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice notices popup promo "
     "promoted related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+#: Words that may stand beside such a name in one of several parts, as in ``comment-list`` or ``site-footer``.
+PLAIN_PARTS = frozenset(
+    "area bar block body box container content count global inner item items line link links list outer page panel reader row "
+    "section site slot thread title user wrap wrapper".split())
+#: Elements of a page's head; any other one ends a head that was left open.
+HEAD_PARTS = ("head", "title")
+#: Containers within each other that are told apart; those further inside count as part of the last of them.
+DEEPEST = 100
 #: Containers that hold an article by their meaning.
 ARTICLES = ("article", "main")
 #: Least share of the pages' text that the main slot holds.
@@ -41,8 +50,8 @@ MAIN_SHARE = 0.6
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*+)>"""
-    r"|<[!?][^>]*>", re.DOTALL | re.IGNORECASE)
+    r"""|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*+)(?:>|\Z)"""
+    r"|<[!?][^>]*(?:>|\Z)", re.DOTALL | re.IGNORECASE)
 NAMING = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 
 Block = tuple[tuple[str, ...], str]
@@ -55,10 +64,17 @@ def _marker(tag: str, attributes: str) -> str:
     return ".".join([tag, *sorted(set(words))])
 
 
+@lru_cache(maxsize=10_000)
+def names_aside(name: str) -> bool:
+    """Whether a class, id or role says that its element is no part of an article, such as ``ad`` or ``comment-list``."""
+    parts = {part for part in re.split(r"[-_\d]+", name) if part}
+    return not ASIDE_NAMES.isdisjoint(parts) and parts <= ASIDE_NAMES | PLAIN_PARTS
+
+
 def is_aside(marker: str) -> bool:
-    """Whether an element's tag or one of its whole names marks it as no part of an article."""
+    """Whether an element's tag or one of its names marks it as no part of an article."""
     tag, *names = marker.split(".")
-    return tag in ASIDES or (tag not in ("body", *ARTICLES) and not ASIDE_NAMES.isdisjoint(names))
+    return tag in ASIDES or (tag not in ("body", *ARTICLES) and any(map(names_aside, names)))
 
 
 def _lengths(found: list[Block]) -> dict[str, int]:
@@ -71,24 +87,28 @@ def _lengths(found: list[Block]) -> dict[str, int]:
 
 
 def _asides(found: list[Block]) -> set[str]:
-    """The page's asides; a name does not count on a container that holds most of the text."""
+    """The page's asides; neither a name nor being a form counts on a container that holds most of the text."""
     lengths = _lengths(found)
-    return {m for m, n in lengths.items() if is_aside(m) and (m.split(".")[0] in ASIDES or 2 * n <= lengths[""])}
+    sure = ASIDES - {"form"}
+    return {m for m, n in lengths.items() if is_aside(m) and (m.split(".")[0] in sure or 2 * n <= lengths[""])}
 
 
 def blocks(page: str | None) -> tuple[list[Block], dict[str, int]]:
     """The page's blocks of text, each with the markers of the containers around it, and each marker's count.
 
-    Character references are decoded and white space is collapsed.  Unclosed and stray tags are tolerated.
+    Character references are decoded and white space is collapsed.  Unclosed and stray tags are tolerated; a tag
+    that the page breaks off in is no text.
     """
     found: list[Block] = []
     counts: dict[str, int] = {}
     around: list[tuple[str, str]] = []
     parts: list[str] = []
+    path: tuple[str, ...] = ()
+    deeper = 0
 
     def flush() -> None:
         if text := " ".join(markup.unescape("".join(parts)).split()):
-            found.append((tuple(m for _, m in around), text))
+            found.append((path, text))
         parts.clear()
 
     at, page = 0, page or ""
@@ -96,6 +116,10 @@ def blocks(page: str | None) -> tuple[list[Block], dict[str, int]]:
         parts.append(page[at : tag.start()])
         at = tag.end()
         name = (tag[3] or "").lower()
+        if around and around[-1][0] == "head" and name in CONTAINERS | BLOCKS and name not in HEAD_PARTS:
+            flush()
+            around.pop()
+            path = path[:-1]
         if name == "br":
             parts.append(" ")
         elif name in BLOCKS:
@@ -105,10 +129,16 @@ def blocks(page: str | None) -> tuple[list[Block], dict[str, int]]:
             if not tag[2]:
                 marker = _marker(name, tag[4])
                 counts[marker] = counts.get(marker, 0) + 1
-                around.append((name, marker))
+                if len(around) < DEEPEST:
+                    around.append((name, marker))
+                else:
+                    deeper += 1
+            elif deeper:
+                deeper -= 1
             elif any(n == name for n, _ in around):
                 while around.pop()[0] != name:
                     pass
+            path = tuple(m for _, m in around)
     parts.append(page[at:])
     flush()
     return found, counts
@@ -175,13 +205,13 @@ def templates(pages: DataFrame, min_pages: int = 5) -> DataFrame:
     """
     slots = F.udf(_slots, "array<struct<marker:string,n:int,share:double,text:long,main:long>>", useArrow=True)
     seen = pages.select("host", "page_id", F.explode(slots("html")).alias("s")).select("host", "page_id", "s.*")
-    markers = seen.groupBy("host", "marker").agg(
+    markers = tables.stored(seen.groupBy("host", "marker").agg(
         F.count("*").alias("pages"),
-        F.bit_xor(F.xxhash64("page_id", "n")).alias("occurrence"),
+        F.sum(F.xxhash64("page_id", "n").cast("decimal(20,0)")).alias("occurrence"),
         F.max("n").alias("most"),
         F.avg("share").alias("share"),
         ((F.min("text") == F.max("text")) & (F.min("main") != F.max("main"))).alias("same"),
-    )
+    ))
     sizes = markers.where("marker = ''").select("host", F.col("pages").alias("host_pages"))
     classes = (
         markers.where("most = 1")
@@ -200,7 +230,10 @@ def templates(pages: DataFrame, min_pages: int = 5) -> DataFrame:
 
 
 def with_main_text(pages: DataFrame, text_col: str = "text") -> DataFrame:
-    """``pages`` (page_id, url, html and any others) with the main text of each; empty if there is none."""
+    """``pages`` (page_id, url, html and any others) with the main text of each; empty if there is none.
+
+    A column named ``text_col`` is replaced.
+    """
     host = tables.free_name(pages, "_host")
     keyed = pages.withColumn(host, host_of("url"))
     found = templates(keyed.select(F.col(host).alias("host"), "page_id", "html"))

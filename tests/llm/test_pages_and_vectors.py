@@ -1,6 +1,7 @@
 import html
 import random
 import re
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -43,6 +44,28 @@ def test_names_of_containers_that_hold_the_text_do_not_drop_it():
     assert page_templates.main_text(page, None, None) == "By A\nStory"
 
 
+def test_single_pages_of_unusual_form(spark):
+    # Made-up pages, each alone on its host.
+    text = "A long story that goes on. " * 9
+    foot = "<footer>Imprint and contact</footer>"
+    rows = [f"<body><form><div class='c'><p>{text}</p></div><label>Name</label></form>{foot}</body>",
+            f"<html><head><title>T</title><body><p>{text}</p>{foot}</body>",
+            f"<html><head><title>T</title><p>{text}</p>{foot}",
+            f"<body><div class='c'><p>{text}</p></div><div class='comment-list'>nice!</div>{foot}<a href='/broken"]
+    rows = [(i, f"https://h{i}.example/x", row) for i, row in enumerate(rows)]
+    rows += [(10 + i, "https://six.example/x", rows[3][2].replace("story", f"story {i}")) for i in range(6)]
+    got = {r["page_id"]: r["text"] for r in page_templates.with_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: text.strip() for i in range(4)} | {10 + i: text.strip().replace("story", f"story {i}") for i in range(6)}
+
+
+def test_long_broken_pages_take_seconds():
+    for part in ("<a ", "<div>x", "<!", "<script ", "<b '", "</div>x"):
+        start = time.monotonic()
+        page_templates.main_text(part * (1_000_000 // len(part)), None, None)
+        assert time.monotonic() - start < 20, part
+
+
 def test_copies_of_one_article_keep_their_text(spark):
     # Made-up copies of one page, of which only the date outside of the article differs.
     page = '<body><div class="date">{}</div><article><div class="a">One half.</div><div class="b">The other.</div></article></body>'
@@ -135,6 +158,15 @@ def test_searches_of_repeated_rows_find_all_neighbours(spark):
         assert len(got) == 25 and all(r["vec_id"] % 3 == 0 for r in got)
 
 
+def test_equal_cosines_go_to_the_smaller_id(spark):
+    made = np.random.default_rng(8).normal(size=(40, 24))
+    rows = [(i, made[i % 40].tolist()) for i in range(600)]  # each vector has fifteen ids
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    got = adaptive_search.nearest_cosines(vectors, vectors.where("vec_id % 10 = 0")).orderBy("query_id", "rank").collect()
+    expected = [(q, [i for i in range(q % 40, 600, 40) if i != q][:5]) for q in range(0, 600, 10)]
+    assert [(r["query_id"], r["vec_id"]) for r in got] == [(q, i) for q, ids in expected for i in ids]
+
+
 def test_searches_of_odd_vectors(spark, scratch):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [0.5, 1.0]), (50, [1.0, 0.5]), (50, [1.0, 0.5]), (1, None), (2, []), (3, [nan, 1.0]), (4, [inf, 1.0]),
