@@ -48,8 +48,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of every document and their places in sequences of 2048 tokens."""
-    return packing.pack(packing.tokenized_pieces(docs, packing.tokenizer_file()))
+    """The pieces of every document and their places in sequences of 2048 tokens, which follow the order of ``docs``."""
+    run = packing.reading_order(docs)
+    return packing.pack_runs(packing.tokenized_pieces(docs, packing.tokenizer_file(), run=run))
 
 
 STAGES = [

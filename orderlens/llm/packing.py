@@ -18,7 +18,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import tiktoken
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm import tables
@@ -76,26 +76,37 @@ def cut_points(n_tokens: int, size: int) -> list[int]:
     return [0, *range(first, n_tokens, size)]
 
 
-def tokenized_pieces(docs: DataFrame, ranks_path: str, size: int = 2048, end_id: int = 0) -> DataFrame:
+def reading_order(docs: DataFrame, run_rows: int = 2_000) -> Column:
+    """A text that sorts like the runs of about ``run_rows`` neighbouring rows in the files that ``docs`` is read from."""
+    file = F.regexp_extract(F.input_file_name(), "[^/]*$", 0)
+    run = F.call_function("div", F.monotonically_increasing_id(), F.lit(run_rows))
+    return F.concat_ws("/", file, *[F.lpad(n.cast("string"), 20, "0") for n in (F.input_file_block_start(), run)])
+
+
+def tokenized_pieces(docs: DataFrame, ranks_path: str, size: int = 2048, end_id: int = 0,
+                     run: Column | None = None) -> DataFrame:
     """Per row of ``docs`` its pieces (doc_id, piece, start, length, ids_crc32) of at most ``size`` ids.
 
-    A document is the ids of its whole text and then ``end_id``; a null text counts as empty.
+    A document is the ids of its whole text and then ``end_id``; a null text counts as empty.  With ``run``, such as
+    reading_order, the pieces also have its value in a column of that name.
     """
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(ranks_path)
         end = array("I", [end_id]).tobytes()
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for doc_id, text, part in zip(batch["doc_id"], batch["text"], batch["run"]):
                 ids = memoryview(encoder.encode(text or "") + end)
                 starts = cut_points(len(ids) // 4, size)
                 for piece, (a, b) in enumerate(zip(starts, [*starts[1:], len(ids) // 4])):
-                    rows.append((doc_id, piece, a, b - a, zlib.crc32(ids[4 * a : 4 * b])))
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+                    rows.append((doc_id, piece, a, b - a, zlib.crc32(ids[4 * a : 4 * b]), part))
+            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "run"])
             yield out.astype({"doc_id": "Int64"})
 
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(encode, schema)
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, run string"
+    marked = docs.select(F.col("doc_id").cast("long"), "text", (F.lit("") if run is None else run).alias("run"))
+    pieces = marked.mapInPandas(encode, schema)
+    return pieces.drop("run") if run is None else pieces
 
 
 def best_fit(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -165,6 +176,34 @@ def pack(pieces: DataFrame, size: int = 2048, group_rows: int = 50_000) -> DataF
     return dealt.groupBy(key).applyInPandas(place, f"{columns}, sequence_id long, offset long")
 
 
+def pack_runs(pieces: DataFrame, size: int = 2048) -> DataFrame:
+    """``pieces`` with the ``sequence_id`` and ``offset`` of each, where sequences keep the order of the pieces' runs.
+
+    Each ``run`` is packed by itself, and the sequences of an earlier run have smaller numbers.  Within a run, copies of
+    a document are packed apart from each other, so no sequence holds a text twice.
+    """
+    pieces = tables.stored(pieces)
+    place = F.monotonically_increasing_id()  # the sorted partition's number and the row's place in it
+    number = F.shiftright(place, 33) * (1 << 22) + place.bitwiseAND(F.lit((1 << 33) - 1))
+    numbers = tables.stored(pieces.select("run").distinct().orderBy("run").withColumn("number", number))
+
+    def place_run(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["doc_id", "piece", "ids_crc32"], kind="stable")
+        copy = rows.groupby(["doc_id", "piece", "ids_crc32"], dropna=False).cumcount().to_numpy()
+        sequence, offset = np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64)
+        opened = 0
+        for n in range(copy.max() + 1):  # first all first copies, then all second ones, ...
+            own = copy == n
+            sequence[own], offset[own] = best_fit(rows["length"].to_numpy()[own], size)
+            sequence[own] += opened
+            opened = sequence[own].max() + 1
+        return rows.drop(columns=["run", "number"]).assign(
+            sequence_id=rows["number"].to_numpy() * (1 << 26) + sequence, offset=offset)
+
+    columns = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
+    return pieces.join(numbers, "run").groupBy("number").applyInPandas(place_run, columns)
+
+
 def tokenizer_file(name: str = "byte_bpe_50k.tiktoken") -> str:
     """The path of a vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

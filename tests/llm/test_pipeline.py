@@ -57,6 +57,20 @@ def test_mixture_leaves_no_document_out(spark, odd):
     assert {tuple(r) for r in mixed.collect()} == {tuple(r) for r in odd.collect()}
 
 
+def test_sequences_follow_the_order_of_the_documents(spark, scratch):
+    # Made-up documents in order of their ids, each third one followed by a copy of itself.
+    rows = [(i, f"document {i} " + "word " * (i % 90), "en", "web", 1) for i in range(9_000) for _ in range(1 + (i % 3 == 0))]
+    spark.createDataFrame(rows, SCHEMA).repartitionByRange(3, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{scratch}/mixed")
+    packed = corpus_pipeline.pack_sequences(spark, spark.read.parquet(f"{scratch}/mixed"), "").toPandas()
+    assert len(packed) == len(rows)
+    ends = packed.assign(end=packed["offset"] + packed["length"]).groupby("sequence_id").agg({"length": "sum", "end": "max"})
+    assert (ends["length"] == ends["end"]).all() and ends["end"].max() <= 2048
+    assert not packed.duplicated(["sequence_id", "doc_id"]).any()
+    ordered = packed.sort_values("sequence_id")["doc_id"].to_numpy()
+    highest = [max(ordered[: i + 1]) for i in range(0, len(ordered), 500)]
+    assert all(ordered[i] > top - 2_001 for i, top in zip(range(0, len(ordered), 500), highest))
+
+
 def test_every_stage_takes_an_empty_table(spark, odd):
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, odd.limit(0), "").collect() == [], name
