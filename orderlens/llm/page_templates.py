@@ -237,7 +237,8 @@ def with_main_text(pages: DataFrame, text_col: str = "text") -> DataFrame:
     host = tables.free_name(pages, "_host")
     keyed = pages.withColumn(host, host_of("url"))
     found = templates(keyed.select(F.col(host).alias("host"), "page_id", "html"))
-    found = found.select(F.col("host").alias(host), F.struct("slot", "fixed", "templated").alias(host + "t"))
+    # Stored, so that Spark can split the pages of a frequent host between tasks when it joins them.
+    found = tables.stored(found.select(F.col("host").alias(host), F.struct("slot", "fixed", "templated").alias(host + "t")))
     extract = F.udf(main_text, "string", useArrow=True)
     return (
         keyed.join(found, host, "left")
