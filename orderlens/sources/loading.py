@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens import schemas
-from orderlens.sources.csv import TIMESTAMP_FORMAT, csv_reader, typed_column
+from orderlens.sources.csv import TIMESTAMP_FORMAT, csv_reader, csv_records, parse_records, typed_column
 
 #: Holds a record as received if it does not parse, else NULL.
 RECEIVED = "_received_record"
@@ -22,19 +22,14 @@ def read_checked_csv(spark: SparkSession, path: str, schema: T.StructType) -> Da
 
     That column holds the whole record, as received, where its number of fields differs from the header's or a
     value does not fit its column's type.  Of decimals, digits beyond the column's scale are rounded.
-    Columns missing from the header are NULL, unknown ones are ignored, and quoted fields may hold line breaks,
-    so a file is parsed by one task: land large tables as folders of several files.
+    Columns missing from the header are NULL, unknown ones are ignored, and quoted fields may hold line breaks.
+    Large files are split among tasks.
     """
     header = csv_reader(spark).option("multiLine", False).load(path).columns
     types = {f.name: f.dataType for f in schema.fields}
     declared = T.StructType([T.StructField(h, types.get(h.strip(), T.StringType())) for h in header])
-    parsed = (
-        csv_reader(spark).schema(declared.add(RECEIVED, T.StringType()))
-        .option("columnNameOfCorruptRecord", RECEIVED)
-        .option("timestampNTZFormat", TIMESTAMP_FORMAT)
-        .option("columnPruning", False)  # otherwise only the fields of selected columns are checked
-        .load(path)
-    )
+    parsed = parse_records(csv_records(spark, path), declared.add(RECEIVED, T.StringType()),
+                           columnNameOfCorruptRecord=RECEIVED, timestampNTZFormat=TIMESTAMP_FORMAT)
     found = {h.strip(): F.col(f"`{h}`") for h in header}
     return parsed.select(*[
         typed_column(found.get(f.name, F.lit(None)).cast(f.dataType), f.dataType).alias(f.name) for f in schema.fields], RECEIVED)
