@@ -1,8 +1,12 @@
 """Loading CSV exports: broken records as received, exact counts, reruns, and values at the edge of their types."""
 
+import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.sources import loading
+from orderlens.sources.csv import read_csv
+from orderlens.sources.landing import landing_audit
 
 SCHEMA = T.StructType([T.StructField(name, kind) for name, kind in (
     ("id", T.IntegerType()), ("name", T.StringType()), ("price", T.DecimalType(10, 2)), ("at", T.TimestampNTZType()),
@@ -45,3 +49,35 @@ def test_broken_records_are_set_aside_as_received(spark, tmp_path):
             ["3", " spaced ", "99999999.99", "None", "1.0", "None"],
             ["3", " spaced ", "99999999.99", "None", "1.0", "None"],
         ])
+
+
+@pytest.fixture()
+def small_stretches(spark):
+    """Reads files in stretches of 300 bytes, which start anywhere in a record."""
+    settings = {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_tasks_share_a_file_with_line_breaks_in_fields(spark, tmp_path, small_stretches, end):
+    # Made-up texts: line breaks, blank lines, commas and quotes in a field, and quotes amid an unquoted one.
+    texts = ["plain", "", None, "two\nlines", '"\n\n",\n"', "a,\nb" * 100, '5" pipe', 'said "x"\n']
+    rows = [(i, texts[i * i % 11 % len(texts)]) for i in range(500)]
+    cells = [(i, "" if t is None else t if t.startswith("5") else '"' + t.replace('"', '""') + '"') for i, t in rows]
+    file = end.join(["id,text", *(f"{i},{cell}" for i, cell in cells), "broken", ""])
+    (tmp_path / "things.csv").write_bytes(file.encode())
+    schema = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("text", T.StringType())])
+
+    got = read_csv(spark, str(tmp_path / "things.csv"), schema).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r["id"], r["text"]) for r in got if r["id"] is not None) == rows and len(got) == len(rows) + 1
+    assert len({r["task"] for r in got}) > 1
+    checked = loading.read_checked_csv(spark, str(tmp_path / "things.csv"), schema).collect()
+    assert sorted(tuple(r)[:2] for r in checked if r[loading.RECEIVED] is None) == rows
+    assert [r[loading.RECEIVED] for r in checked if r[loading.RECEIVED] is not None] == ["broken"]
+    assert [tuple(r) for r in landing_audit(spark, str(tmp_path), ["things.csv"]).collect()] == [("things.csv", 501, True)]
