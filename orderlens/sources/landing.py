@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from orderlens.sources.csv import csv_reader
+from orderlens.sources.csv import csv_reader, csv_records
 from orderlens.workspace import path_exists
 
 # Files a full refresh expects in the landing folder.
@@ -38,17 +38,8 @@ def landing_audit(spark: SparkSession, path: str, expected: Sequence[str] = tupl
 
 
 def _record_counts(spark: SparkSession, path: str) -> DataFrame:
-    return (
-        spark.read.format("csv")
-        .option("header", "true")
-        .option("multiLine", "true")
-        .option("escape", '"')
-        .option("pathGlobFilter", "*.csv")
-        .load(path)
-        .select(F.col("_metadata.file_name").alias("file_name"))
-        .groupBy("file_name")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    name = F.url_decode(F.replace(F.substring_index("file", "/", -1), F.lit("+"), F.lit("%2B")))
+    return csv_records(spark, path, "*.csv").groupBy(name.alias("file_name")).agg(F.count(F.lit(1)).alias("n"))
 
 
 class LandingIncomplete(RuntimeError):
