@@ -4,6 +4,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlens.functions.geo import great_circle_km, unit_vector
 from orderlens.operators.nearest import nearest_km
@@ -58,3 +59,24 @@ def test_distances_of_close_and_opposite_places(spark):
 def test_nearest_search_joins_on_cells_only(spark):
     plan = plan_of(places.run_nearest_seller_gaps(spark, sf_dir("sf0.001")))
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
+def shuffled_rows(node) -> int:
+    """Rows written by the exchanges of an executed plan."""
+    own = node.metrics().get("shuffleRecordsWritten")
+    below = [node.children().apply(i) for i in range(node.children().size())]
+    if node.nodeName() == "AdaptiveSparkPlan":
+        below = [node.executedPlan()]
+    elif node.nodeName().endswith("QueryStage"):
+        below = [node.plan()]
+    return (own.get().value() if own.isDefined() and node.nodeName() == "Exchange" else 0) + sum(map(shuffled_rows, below))
+
+
+def test_nearest_search_does_not_repeat_queries_for_cells(spark):
+    def spread(n, degrees):
+        lat, lng = (F.col("id") * step % 1 * degrees for step in (0.618033988, 0.754877666))
+        return spark.range(n).select(F.lit("a").alias("kind"), unit_vector(lat - 20, lng - 50).alias("at"))
+
+    found = nearest_km(spread(20_000, 1), spread(2_000, 20), "kind")
+    assert len(found.collect()) == 20_000
+    assert shuffled_rows(found._jdf.queryExecution().executedPlan()) < 5 * 22_000
